@@ -65,10 +65,9 @@ def calendar_enrich(df: DataFrame, ts: str) -> DataFrame:
         F.when(t.isNotNull(), F.element_at(labels, wd + 1)).alias("weekday_label"))
 
 
-def add_months(ts: Column | str, months: int) -> Column:
-    """Shift a timestamp by calendar months, clamping to the month end and keeping the time."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestampadd("MONTH", F.lit(months), c)
+def add_months(ts: str, months: int) -> Column:
+    """Shift a timestamp column by calendar months, clamping to the month end and keeping the time."""
+    return F.expr(f"timestampadd(MONTH, {int(months)}, `{ts}`)")
 
 
 def day_gap(later: str, earlier: str) -> Column:
@@ -77,11 +76,10 @@ def day_gap(later: str, earlier: str) -> Column:
     return F.expr(f"(unix_millis(`{later}`) - unix_millis(`{earlier}`)) div 86400000")
 
 
-def month_period(ts: Column | str) -> tuple[Column, Column]:
-    """Half-open calendar month ``[start, next start)`` of a timestamp."""
+def month_start(ts: Column | str) -> Column:
+    """First instant of the calendar month of a timestamp (start of a half-open period)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    start = F.date_trunc("month", c)
-    return start, F.timestampadd("MONTH", F.lit(1), start)
+    return F.date_trunc("month", c)
 
 
 def shard_suffix(ts: Column | str, interval: int) -> Column:

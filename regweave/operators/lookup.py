@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # Largest dictionary that is shipped whole to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Results of size checks already made, by session and plan, so a dictionary
+# used by several steps of one job is counted once.
+_checked: dict[tuple, bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
@@ -23,8 +27,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df
 
 
 def code_dictionary(lookup: DataFrame, dict_name: str) -> DataFrame:
