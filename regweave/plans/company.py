@@ -209,12 +209,30 @@ def company_name_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return company.select("id", "name", *[c.alias(n) for n, c in fp.items()])
 
 
+def company_documents(company: DataFrame) -> DataFrame:
+    """``(id, name_key, json)`` for the current row of each company id.
+
+    Strings are scrubbed, timestamps are ISO-8601 UTC text and null columns
+    are left out of the JSON object.
+    """
+    cur = T.scrub_table(current_companies(company))
+    return cur.select("id", T.name_key(F.col("name")).alias("name_key"),
+                      render(F.struct(*cur.columns)).alias("json"))
+
+
 def company_documents_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current company as ``(id, name_key, json)``, null fields omitted."""
     use_utc(spark)
-    cur = T.scrub_table(current_companies(Tables(spark, tables_dir)["company"]))
-    return cur.select("id", T.name_key(F.col("name")).alias("name_key"),
-                      render(F.struct(*cur.columns)).alias("json"))
+    return company_documents(Tables(spark, tables_dir)["company"])
+
+
+def patch_company_documents(docs: DataFrame, company_schema) -> DataFrame:
+    """Add ``updateTimes`` (the document's ``updatetime``) and ``correctCompanyId``
+    (its ``id``) to company documents, keeping every other field as it is."""
+    from regweave.functions.documents import patch_documents
+    out = patch_documents(docs, "json", company_schema,
+                          {"updateTimes": F.col("doc.updatetime"), "correctCompanyId": F.col("doc.id")})
+    return out.select("id", "json")
 
 
 def report_financials_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,3 +385,53 @@ def observed_investment_total(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame(
         [(int(got["rows_written"]), got["total_amount"])],
         "rows_written bigint, total_amount decimal(38,6)")
+
+
+def capital_extract_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every company's ``(id,raw capital)`` as text lines; return the lines read back."""
+    from regweave.sources.text import row_text_export
+    path = work_path(spark, "capital_extract")
+    row_text_export(Tables(spark, tables_dir)["company"], path, style="()", columns=["id", "reg_capital"])
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def table_text_dump(spark: SparkSession, tables_dir: str, table: str = "company_category") -> DataFrame:
+    """Write a whole table as ``[a,b,...]`` text lines; return the lines read back."""
+    from regweave.sources.text import row_text_export
+    path = work_path(spark, f"{table}_dump")
+    row_text_export(Tables(spark, tables_dir)[table], path, style="[]")
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def dated_stage_snapshot(spark: SparkSession, tables_dir: str, run_date=None,
+                         base: str | None = None) -> DataFrame:
+    """Store the change table as stage ``change`` of a run date and read that date back."""
+    from regweave.sources.storage import dated_snapshot, default_run_date, read_snapshot
+    day = run_date or default_run_date(spark)
+    folder = base or work_path(spark, "snapshots")
+    dated_snapshot(Tables(spark, tables_dir)["company_change_info"], folder, "change", day)
+    return read_snapshot(spark, folder, "change", day)
+
+
+def database_company_scan(spark: SparkSession, url: str, table: str = "company",
+                          partitions: int = 4, view: str = "company", **jdbc_options) -> DataFrame:
+    """Read the company table from a database over ``partitions`` connections split
+    by id ranges, and register it as a temporary view."""
+    from regweave.sources.jdbc import jdbc_scan
+    df = jdbc_scan(spark, url, table, partition_column="id", num_partitions=partitions,
+                   **jdbc_options)
+    df = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
+    df.createOrReplaceTempView(view)
+    return df
+
+
+def company_id_export(spark: SparkSession, url: str, table: str, path: str,
+                      **jdbc_options) -> DataFrame:
+    """Write ``[id]`` lines for every company row that is not a sole proprietor (rows
+    with an unknown type are left out too), reading the table from a database; the
+    type filter runs in the database.  Returns the lines read back."""
+    from regweave.sources.text import row_text_export
+    df = database_company_scan(spark, url, table, view=f"{table}_export", **jdbc_options)
+    kept = df.where(F.col("company_org_type") != SOLE_PROPRIETOR)
+    row_text_export(kept, path, style="[]", columns=["id"])
+    return spark.read.text(path).select(F.col("value").alias("line"))

@@ -170,3 +170,9 @@ def log_period_shards(spark: SparkSession, tables_dir: str, interval: int = 7) -
     stored = spark.read.parquet(path)
     return stored.select("kafka_partition", "kafka_offset", "ts",
                          *[F.col(f"shard_{i}").cast("string") for i in (1, 7, 30)])
+
+
+def text_word_count(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts over the lines of a text folder."""
+    from regweave.sources.tables import text_scan
+    return word_count(text_scan(spark, path))
