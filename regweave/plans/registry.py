@@ -70,10 +70,13 @@ STAGES = ["main", "change", "staff", "inverstor", "branch", "mainall", "mainrepo
 
 
 def _renamed(df: DataFrame, fields: dict[str, str], tablename: str | None = None) -> list[Column]:
-    """Scrubbed, renamed columns for a list element (plus the ``tablename`` tag)."""
+    """Scrubbed, renamed columns for a list element (plus the ``tablename`` tag).
+
+    Columns a table does not have are left out of its elements.
+    """
     types = dict(df.dtypes)
     cols = [(T.scrub(F.col(src)) if types[src] == "string" else F.col(src)).alias(dst)
-            for src, dst in fields.items()]
+            for src, dst in fields.items() if src in types]
     if tablename:
         cols.append(F.lit(tablename).alias("tablename"))
     return cols
@@ -262,7 +265,7 @@ def child_lists(src: RegistrySources, spec: ChildList, df: DataFrame | None = No
                             "province", upper=True, on_null="", on_miss=None)
     names = [c for c in rows.columns if c != "_fk"]
     element = F.struct(*[F.col(c) for c in names])
-    keys = spec.sort_keys + [c for c in names if c not in spec.sort_keys]
+    keys = [c for c in spec.sort_keys if c in names] + [c for c in names if c not in spec.sort_keys]
     return collect_children(rows, "_fk", element, keys, spec.name)
 
 
@@ -584,6 +587,13 @@ def registry_annual_reports(spark: SparkSession, tables_dir: str, base: str | No
     return _stage_lists(spark, tables_dir, "mainreport", "annualReportList", base, run_date)
 
 
+def registry_mortgages(spark: SparkSession, tables_dir: str, base: str | None = None,
+                       run_date: dt.date | None = None) -> DataFrame:
+    """Stage ``final``, first half: each changed company's mortgages with decoded province
+    and their change, pawn and people lists."""
+    return _stage_lists(spark, tables_dir, "final", "mortgageList", base, run_date)
+
+
 def registry_finalize(spark: SparkSession, tables_dir: str, base: str | None = None,
                       run_date: dt.date | None = None) -> DataFrame:
     """Stage ``final``: industry, term, aliases, placeholders and the name key."""
