@@ -351,10 +351,6 @@ def branch_lists(src: RegistrySources) -> DataFrame | None:
     return collect_children(br, "parent_id", element, keys, "branchList")
 
 
-def compliance_lists(src: RegistrySources) -> list[DataFrame]:
-    return [x for x in (child_lists(src, s) for s in COMPLIANCE) if x is not None]
-
-
 def _nested_under(src: RegistrySources, header: DataFrame, header_key: str, owner: str,
                   header_struct: Column | None, header_cols: list[Column], details: list[ChildList],
                   name: str, sort_keys: list[Column]) -> DataFrame:
@@ -432,10 +428,16 @@ def distinct_by_name(docs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stage plan
 
-def _add(docs: DataFrame, lists: DataFrame | None) -> DataFrame:
-    """Attach ``(fk, list)`` rows to the documents; companies without rows get ``[]``."""
+def _add(docs: DataFrame, lists: DataFrame | None, name: str | None = None) -> DataFrame:
+    """Attach ``(fk, list)`` rows to the documents; companies without rows get ``[]``.
+
+    When the child table is absent (``lists`` is None) every document gets an
+    empty ``name`` list, so documents keep one shape whichever tables a load has.
+    """
     if lists is None:
-        return docs
+        if name is None or name in docs.columns:
+            return docs
+        return docs.withColumn(name, F.array().cast("array<string>"))
     fk, name = lists.columns[0], lists.columns[1]
     return attach_lists(docs, "id", lists, fk, name)
 
@@ -445,22 +447,22 @@ def build_stage(src: RegistrySources, stage: str, prev: DataFrame | None) -> Dat
     if stage == "main":
         return base_documents(src)
     if stage == "change":
-        return _add(prev, change_lists(src))
+        return _add(prev, change_lists(src), CHANGES.name)
     if stage == "staff":
-        return _add(prev, staff_lists(src))
+        return _add(prev, staff_lists(src), "staffListAll")
     if stage == "inverstor":
-        return _add(prev, investor_lists(src))
+        return _add(prev, investor_lists(src), "investorListAll")
     if stage == "branch":
-        return _add(prev, branch_lists(src))
+        return _add(prev, branch_lists(src), "branchList")
     if stage == "mainall":
         docs = prev
-        for lists in compliance_lists(src):
-            docs = _add(docs, lists)
+        for spec in COMPLIANCE:
+            docs = _add(docs, child_lists(src, spec), spec.name)
         return docs
     if stage == "mainreport":
-        return _add(prev, report_lists(src))
+        return _add(prev, report_lists(src), "annualReportList")
     if stage == "final":
-        return finalize(_add(prev, mortgage_lists(src)), src.lookup)
+        return finalize(_add(prev, mortgage_lists(src), "mortgageList"), src.lookup)
     if stage == "distinct":
         return distinct_by_name(prev)
     raise ValueError(f"unknown stage {stage}")
@@ -577,8 +579,7 @@ def registry_compliance(spark: SparkSession, tables_dir: str, base: str | None =
     """Stage ``mainall``: compliance lists (equity pledges with decoded province, and
     abnormal listings, inspections and penalties where those tables exist)."""
     docs = _incremental(spark, tables_dir, base, run_date).run("mainall")
-    names = [s.name for s in COMPLIANCE if s.name in docs.columns]
-    return docs.select("id", *names)
+    return docs.select("id", *[s.name for s in COMPLIANCE])
 
 
 def registry_annual_reports(spark: SparkSession, tables_dir: str, base: str | None = None,

@@ -9,15 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(target))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a write job finished at ``path`` (its ``_SUCCESS`` marker exists).
 
     A job that stopped half-way leaves no marker, so its stage is rebuilt.
     """
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
 def default_run_date(spark: SparkSession) -> dt.date:

@@ -25,12 +25,10 @@ class Tables:
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None when the folder does not hold it."""
-        try:
-            return self[name]
-        except Exception as exc:  # a missing path is an AnalysisException
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
+        from regweave.sources.storage import path_exists
+        if name not in self._cache and not path_exists(self.spark, f"{self.folder}/{name}.parquet"):
+            return None
+        return self[name]
 
 
 def file_scan(spark: SparkSession, path: str, format: str = "parquet",
