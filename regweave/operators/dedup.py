@@ -23,9 +23,22 @@ def dedup_by_key(df: DataFrame, key: str | list[str], order_by: list) -> DataFra
 
 
 def latest_per_key(df: DataFrame, key: str = "id", time_col: str = "updatetime",
-                   prefer: list | None = None) -> DataFrame:
+                   prefer: list | None = None, columns: list[str] | None = None) -> DataFrame:
     """One row per non-null key: latest ``time_col`` (nulls lose), then ``prefer``
-    columns, then the smallest row comparing all columns in table order, nulls first."""
+    columns, then the smallest row comparing all columns in table order, nulls first.
+
+    With ``columns`` only those columns are returned, and only the table's
+    leading columns up to the last of them (plus ``time_col``) are read.  This
+    is exact: among tied rows the smallest whole row carries the smallest
+    prefix, so the tie-break needs no column beyond the prefix, and a wide
+    table is not scanned whole to look up a name.
+    """
+    if columns is not None:
+        names = df.columns
+        last = max(names.index(c) for c in [key, *columns])
+        keep = names[: last + 1] + [c for c in [time_col] if names.index(c) > last]
+        best = latest_per_key(df.select(*keep), key, time_col, prefer)
+        return best.select(*columns)
     rest = [F.col(c).asc_nulls_first() for c in df.columns]
     order = [F.col(time_col).desc_nulls_last()] + list(prefer or []) + rest
     return dedup_by_key(df.where(F.col(key).isNotNull()), key, order)

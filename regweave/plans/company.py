@@ -27,10 +27,11 @@ SOLE_PROPRIETOR = "个体户"
 PERSON_INVESTOR, COMPANY_INVESTOR = 1, 2
 
 
-def current_companies(company: DataFrame) -> DataFrame:
+def current_companies(company: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per non-null company id: its latest version (latest ``updatetime``,
-    then the smallest row by all columns)."""
-    return latest_per_key(company, "id", "updatetime")
+    then the smallest row by all columns); with ``columns``, only those columns
+    (see :func:`latest_per_key` for why that reads less and is still exact)."""
+    return latest_per_key(company, "id", "updatetime", columns=columns)
 
 
 def company_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def _investor_names(t: Tables) -> DataFrame:
     """``(investor_type, investor_id, name)`` for person (human) and company investors."""
     people = t["human"].select(F.lit(PERSON_INVESTOR).alias("investor_type"),
                                F.col("id").alias("investor_id"), "name")
-    firms = current_companies(t["company"]).select(
+    firms = current_companies(t["company"], ["id", "name"]).select(
         F.lit(COMPANY_INVESTOR).alias("investor_type"), F.col("id").alias("investor_id"), "name")
     return people.unionByName(firms)
 
@@ -109,7 +110,7 @@ def largest_branch_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scrubbed names shared by two or more current companies, with their ids."""
     t = Tables(spark, tables_dir)
-    cur = current_companies(t["company"]).select("id", T.scrub("name").alias("name"))
+    cur = current_companies(t["company"], ["id", "name"]).select("id", T.scrub("name").alias("name"))
     dup = (cur.where(F.col("name").isNotNull())
            .groupBy("name")
            .agg(F.count(F.lit(1)).alias("companies"), F.sort_array(F.collect_list("id")).alias("ids"))
@@ -128,7 +129,7 @@ def capital_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capital_by_currency_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capital totals per province and currency over current company records."""
     t = Tables(spark, tables_dir)
-    cur = current_companies(t["company"]).select("id", "base", "reg_capital")
+    cur = current_companies(t["company"], ["id", "base", "reg_capital"])
     parsed = normalize_amounts(cur, "reg_capital", unit_dictionary(t["lookup_codes"]))
     parsed = decode_province(parsed.where(F.col("status") == "ok"), "base", t["lookup_codes"])
     return (parsed.groupBy("province", "currency")

@@ -231,8 +231,8 @@ class RegistrySources:
     def lookup(self) -> DataFrame:
         return self.t["lookup_codes"]
 
-    def current_companies(self) -> DataFrame:
-        return latest_per_key(self.t["company"], "id", "updatetime")
+    def current_companies(self, columns: list[str] | None = None) -> DataFrame:
+        return latest_per_key(self.t["company"], "id", "updatetime", columns=columns)
 
 
 def incremental_roots(t: Tables) -> DataFrame:
@@ -322,7 +322,7 @@ def investor_lists(src: RegistrySources) -> DataFrame | None:
                .select("company_id", "amount", F.col("t_id").alias("id"), F.col("t_name").alias("name"),
                        null_s.alias("base"), null_s.alias("regStatus"), null_s.alias("legalPersonName"),
                        F.lit(PERSON_LABEL).alias("type")))
-    firms_dim = src.current_companies().select(
+    firms_dim = src.current_companies(["id", "name", "base", "reg_status", "legal_person_name"]).select(
         F.col("id").alias("t_id"), T.scrub("name").alias("t_name"), T.scrub("base").alias("t_base"),
         T.scrub("reg_status").alias("t_status"), T.scrub("legal_person_name").alias("t_lp"))
     firms = (inv.where(F.col("investor_type") == 2)
