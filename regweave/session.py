@@ -36,6 +36,10 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Folders made for local sessions that had no checkpoint folder, by context.
+_local_dirs: dict[int, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
@@ -44,18 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     and registered as the checkpoint folder; on a cluster the setting is
     required, because a machine-local folder is not visible to executors.
     """
-    conf = spark.sparkContext.getConf()
-    folder = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = _local_dirs.get(id(sc)) or sc.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="regweave-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
+    _local_dirs[id(sc)] = folder
     return folder
 
 
