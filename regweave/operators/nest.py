@@ -91,3 +91,39 @@ def tagged_union(tables: dict[str, DataFrame], key: str, structs: dict[str, str]
         out = out.unionByName(p, allowMissingColumns=True)
     ordered = [key, "tablename"] + [structs[t] for t in tables]
     return out.select(*ordered)
+
+
+def attach_many(parent: DataFrame, key: str, lists: list[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Attach several pre-aggregated ``(lists, fk, name)`` child lists, one left join each.
+
+    Each child table was grouped by its own key before, so the joins are
+    one-to-one and parents are never multiplied; childless parents get ``[]``.
+    """
+    for lists_df, fk, name in lists:
+        parent = attach_lists(parent, key, lists_df, fk, name)
+    return parent
+
+
+def attach_branches(roots: DataFrame, rows: DataFrame, key: str, parent_key: str,
+                    element: Column, sort_keys: list, name: str) -> DataFrame:
+    """One hop of a self-reference: under each root, the rows whose ``parent_key``
+    is the root's ``key`` (0 or null means no parent).
+
+    ``rows`` may be the full table while ``roots`` are only some of its rows,
+    so children are found even when they are not roots themselves.
+    """
+    children = rows.where(F.col(parent_key).isNotNull() & (F.col(parent_key) != 0))
+    return attach_children(roots, children, key, parent_key, element, sort_keys, name)
+
+
+def nest_hierarchy(header: DataFrame, header_key: str, owner: str, header_part: list[Column],
+                   details: list[tuple[DataFrame, str, str]], name: str, sort_keys: list) -> DataFrame:
+    """Two-level nesting: detail lists under their header rows, then the headers under their owner.
+
+    ``details`` are ``(lists, fk, list name)`` grouped by header key;
+    ``header_part`` are the header's own fields (inlined columns, or one struct
+    that wraps them).  Returns ``(owner, name)`` with one sorted list per owner.
+    """
+    h = attach_many(header, header_key, details)
+    element = F.struct(*header_part, *[F.col(n) for _, _, n in details])
+    return collect_children(h, owner, element, sort_keys, name)

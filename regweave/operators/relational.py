@@ -75,6 +75,39 @@ def intersect_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.intersect(right)
 
 
+def left_enrich(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                columns: dict[str, Column]) -> DataFrame:
+    """Add dimension attributes to each fact row by a left join on one key.
+
+    ``columns`` maps output names to expressions over ``dim``; all of them,
+    the dimension's own key included, are null when the fact has no match.
+    """
+    d = dim.select(F.col(dim_key).alias("_dim_key"), *[c.alias(n) for n, c in columns.items()])
+    return facts.join(d, F.col(fact_key) == F.col("_dim_key"), "left").drop("_dim_key")
+
+
+def polymorphic_join(df: DataFrame, type_col: str, ref_col: str,
+                     targets: dict[object, tuple[DataFrame, str, dict[str, Column]]],
+                     labels: dict[object, str] | None = None, label_col: str = "type") -> DataFrame:
+    """Resolve a reference whose target table is chosen by a type column.
+
+    ``targets`` maps a type value to ``(dimension, its key, output columns)``.
+    Each type's rows are left-joined to their own dimension and the parts are
+    stacked by name, outputs a type lacks being null; rows of any other type
+    are dropped.  ``labels`` writes a constant per type into ``label_col``.
+    """
+    parts = []
+    for value, (dim, dim_key, columns) in targets.items():
+        part = left_enrich(df.where(F.col(type_col) == F.lit(value)), dim, ref_col, dim_key, columns)
+        if labels:
+            part = part.withColumn(label_col, F.lit(labels[value]))
+        parts.append(part)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
 def cross_pairs(left: DataFrame, right: DataFrame, max_right_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Every pair of a left row and a right row, for a right side of bounded size.
 

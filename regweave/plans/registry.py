@@ -39,7 +39,9 @@ from regweave.functions.documents import parse, render
 from regweave.functions.money import normalize_amounts, unit_dictionary
 from regweave.operators.dedup import latest_per_key, merge_roles, one_per_key
 from regweave.operators.lookup import code_dictionary, decode_codes
-from regweave.operators.nest import attach_first, attach_lists, collect_children, sorted_list
+from regweave.operators.nest import (attach_branches, attach_first, attach_lists, attach_many,
+                                     collect_children, nest_hierarchy, sorted_list)
+from regweave.operators.relational import left_enrich, polymorphic_join
 from regweave.session import use_utc
 from regweave.sources.storage import default_run_date, is_complete, stage_path
 from regweave.sources.tables import Tables
@@ -297,8 +299,8 @@ def staff_lists(src: RegistrySources) -> DataFrame | None:
         return None
     st = src.for_roots(staff, "company_id").select(
         "company_id", "staff_id", T.scrub("staff_type_name").alias("role"))
-    h = human.select(F.col("id").alias("h_id"), T.scrub("name").alias("h_name"), F.col("type").alias("h_type"))
-    joined = st.join(h, F.col("staff_id") == F.col("h_id"), "left")
+    joined = left_enrich(st, human, "staff_id", "id",
+                         {"h_id": F.col("id"), "h_name": T.scrub("name"), "h_type": F.col("type")})
     people = merge_roles(joined, ["company_id", "h_id", "h_name", "h_type"], "role")
     element = F.struct(F.col("h_id").alias("id"), F.col("h_name").alias("name"),
                        F.col("h_type").alias("type"), F.col("typeJoin"),
@@ -315,40 +317,30 @@ def investor_lists(src: RegistrySources) -> DataFrame | None:
     if inv is None:
         return None
     inv = src.for_roots(inv, "company_id").select("company_id", "investor_id", "investor_type", "amount")
-    null_s = F.lit(None).cast("string")
-    people = src.table("human").select(F.col("id").alias("t_id"), T.scrub("name").alias("t_name"))
-    persons = (inv.where(F.col("investor_type") == 1)
-               .join(people, F.col("investor_id") == F.col("t_id"), "left")
-               .select("company_id", "amount", F.col("t_id").alias("id"), F.col("t_name").alias("name"),
-                       null_s.alias("base"), null_s.alias("regStatus"), null_s.alias("legalPersonName"),
-                       F.lit(PERSON_LABEL).alias("type")))
-    firms_dim = src.current_companies(["id", "name", "base", "reg_status", "legal_person_name"]).select(
-        F.col("id").alias("t_id"), T.scrub("name").alias("t_name"), T.scrub("base").alias("t_base"),
-        T.scrub("reg_status").alias("t_status"), T.scrub("legal_person_name").alias("t_lp"))
-    firms = (inv.where(F.col("investor_type") == 2)
-             .join(firms_dim, F.col("investor_id") == F.col("t_id"), "left")
-             .select("company_id", "amount", F.col("t_id").alias("id"), F.col("t_name").alias("name"),
-                     F.col("t_base").alias("base"), F.col("t_status").alias("regStatus"),
-                     F.col("t_lp").alias("legalPersonName"), F.lit(CORPORATE_LABEL).alias("type")))
-    rows = persons.unionByName(firms)
+    firms = src.current_companies(["id", "name", "base", "reg_status", "legal_person_name"])
+    rows = polymorphic_join(
+        inv, "investor_type", "investor_id",
+        {1: (src.table("human"), "id", {"id": F.col("id"), "name": T.scrub("name")}),
+         2: (firms, "id", {"id": F.col("id"), "name": T.scrub("name"), "base": T.scrub("base"),
+                           "regStatus": T.scrub("reg_status"),
+                           "legalPersonName": T.scrub("legal_person_name")})},
+        labels={1: PERSON_LABEL, 2: CORPORATE_LABEL})
     element = F.struct("company_id", "amount", "id", "name", "base", "regStatus", "legalPersonName",
                        "type", F.lit("company_investor").alias("tablename"))
     keys = ["type", "id", "name", "amount", "base", "regStatus", "legalPersonName"]
     return collect_children(rows, "company_id", element, keys, "investorListAll")
 
 
-def branch_lists(src: RegistrySources) -> DataFrame | None:
-    """Direct branches: every row of the full company table whose parent is a root
-    (one hop; each stored version of a branch counts)."""
-    company = src.table("company")
-    br = company.where((F.col("parent_id") != 0) & F.col("parent_id").isNotNull())
-    br = src.for_roots(br, "parent_id")
+def branch_documents(src: RegistrySources, docs: DataFrame) -> DataFrame:
+    """Attach direct branches: every row of the full company table whose parent is
+    a root (one hop; each stored version of a branch counts)."""
+    rows = src.for_roots(src.table("company"), "parent_id")
     element = F.struct(T.scrub("name").alias("childname"), T.scrub("reg_number").alias("regNumber"),
                        T.scrub("reg_status").alias("regStatus"),
                        T.scrub("legal_person_name").alias("legalPersonName"),
                        F.col("parent_id"), F.lit("company_branch").alias("tablename"))
     keys = [T.scrub("name"), T.scrub("reg_number"), T.scrub("reg_status"), T.scrub("legal_person_name")]
-    return collect_children(br, "parent_id", element, keys, "branchList")
+    return attach_branches(docs, rows, "id", "parent_id", element, keys, "branchList")
 
 
 def _nested_under(src: RegistrySources, header: DataFrame, header_key: str, owner: str,
@@ -360,7 +352,7 @@ def _nested_under(src: RegistrySources, header: DataFrame, header_key: str, owne
     without an owner are dropped.  ``header_struct`` wraps the header fields in
     one field (as ``baseInfo``); otherwise the fields are inlined.
     """
-    h = header
+    lists = []
     for spec in details:
         d = src.table(spec.table)
         if d is None:
@@ -368,12 +360,9 @@ def _nested_under(src: RegistrySources, header: DataFrame, header_key: str, owne
         if src.cut:
             d = d.join(header.select(F.col(header_key).alias("_hk")),
                        F.col(spec.fk) == F.col("_hk"), "left_semi")
-        lists = child_lists(src, spec, d, cut=False)
-        h = attach_lists(h, header_key, lists, "_fk", spec.name)
-    detail_names = [s.name for s in details if s.name in h.columns]
-    parts = ([header_struct] if header_struct is not None else header_cols) + [F.col(n) for n in detail_names]
-    element = F.struct(*parts)
-    return collect_children(h, owner, element, sort_keys, name)
+        lists.append((child_lists(src, spec, d, cut=False), "_fk", spec.name))
+    part = [header_struct] if header_struct is not None else header_cols
+    return nest_hierarchy(header, header_key, owner, part, lists, name, sort_keys)
 
 
 def report_lists(src: RegistrySources) -> DataFrame | None:
@@ -453,11 +442,13 @@ def build_stage(src: RegistrySources, stage: str, prev: DataFrame | None) -> Dat
     if stage == "inverstor":
         return _add(prev, investor_lists(src), "investorListAll")
     if stage == "branch":
-        return _add(prev, branch_lists(src), "branchList")
+        return branch_documents(src, prev)
     if stage == "mainall":
-        docs = prev
-        for spec in COMPLIANCE:
-            docs = _add(docs, child_lists(src, spec), spec.name)
+        present = [(child_lists(src, spec), spec) for spec in COMPLIANCE]
+        docs = attach_many(prev, "id", [(x, x.columns[0], spec.name) for x, spec in present if x is not None])
+        for x, spec in present:
+            if x is None:
+                docs = _add(docs, None, spec.name)
         return docs
     if stage == "mainreport":
         return _add(prev, report_lists(src), "annualReportList")
