@@ -101,3 +101,73 @@ def shard_suffix(ts: Column | str, interval: int) -> Column:
         return F.concat(F.lit("_"), F.date_format(F.trunc(d, "month"), fmt),
                         F.lit("_"), F.date_format(F.last_day(d), fmt))
     return F.lit("")
+
+
+# Calendar grains of period roll-ups and the length of one period of each.
+CALENDAR_GRAINS = {"hour": "1 HOUR", "day": "1 DAY", "week": "7 DAYS", "month": "1 MONTH", "quarter": "3 MONTHS"}
+
+
+def period_rollup(df: DataFrame, ts: str, grain: str, aggs: dict[str, Column],
+                  keys: list[str] | None = None) -> DataFrame:
+    """Aggregate a table per half-open period of ``ts`` (and ``keys``).
+
+    ``grain`` is ``"N minutes"`` (epoch-aligned tumbling windows) or a calendar
+    grain: ``hour``, ``day``, ``week`` (Monday weeks), ``month`` or
+    ``quarter``.  Returns ``period_start``, ``period_end``, the keys and the
+    aggregates; rows with a null ``ts`` are left out.  The aggregates are
+    partial on the map side, so a busy period never gathers its rows in one task.
+    """
+    keys = list(keys or [])
+    rows = df.where(F.col(ts).isNotNull())
+    named = [c.alias(n) for n, c in aggs.items()]
+    if grain in CALENDAR_GRAINS:
+        start = F.date_trunc(grain, F.col(ts))
+        out = rows.groupBy(start.alias("period_start"), *keys).agg(*named)
+        end = F.col("period_start") + F.expr(f"INTERVAL {CALENDAR_GRAINS[grain]}")
+        return out.select("period_start", end.alias("period_end"), *keys, *aggs)
+    out = rows.groupBy(F.window(ts, grain).alias("_w"), *keys).agg(*named)
+    return out.select(F.col("_w.start").alias("period_start"), F.col("_w.end").alias("period_end"),
+                      *keys, *aggs)
+
+
+# Units a due date can be shifted by, applied from the largest down.
+SHIFT_UNITS = ["years", "months", "days", "hours", "minutes", "seconds"]
+
+
+def reschedule(df: DataFrame, ts: str, shift: dict[str, int], against: str | None = None,
+               out: str = "due_ts", gap: str = "lag_days", late: str = "late") -> DataFrame:
+    """Add a due date: ``ts`` shifted by calendar units, largest first.
+
+    Month and year shifts clamp to the end of a shorter month and keep the
+    time of day.  With ``against``, also add the whole days from the due
+    date's base to ``against`` (truncated toward zero) and whether ``against``
+    falls after the due date.
+    """
+    unknown = set(shift) - set(SHIFT_UNITS)
+    if unknown:
+        raise ValueError(f"unknown shift units {sorted(unknown)}")
+    due = f"`{ts}`"
+    for unit in SHIFT_UNITS:
+        if shift.get(unit):
+            due = f"timestampadd({unit[:-1].upper()}, {int(shift[unit])}, {due})"
+    res = df.withColumn(out, F.expr(due))
+    if against is not None:
+        res = (res.withColumn(gap, day_gap(against, ts))
+                  .withColumn(late, F.col(against) > F.col(out)))
+    return res
+
+
+def period_shards(df: DataFrame, ts: str, interval: int, path: str) -> DataFrame:
+    """Write ``df`` into one folder per shard of ``interval`` (1, 7 or 30 days) and read it back.
+
+    Each task writes its own rows to the folders of their shards, so no shard
+    is funnelled through one task; other intervals give a single shard ``""``.
+    """
+    name = f"shard_{interval}"
+    sharded = df if name in df.columns else df.withColumn(name, shard_suffix(ts, interval))
+    if interval in (1, 7, 30):
+        sharded.write.mode("overwrite").partitionBy(name).parquet(path)
+    else:
+        sharded.write.mode("overwrite").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    return stored.withColumn(name, F.col(name).cast("string"))

@@ -41,6 +41,18 @@ def fingerprints(name: Column | str) -> dict[str, Column]:
     }
 
 
+def fingerprint_keys(df: DataFrame, col: str = "name",
+                     forms: tuple[str, ...] = ("md5_32", "md5_16", "md5_b64")) -> DataFrame:
+    """Add MD5 keys of a text column in the chosen forms (see :func:`fingerprints`)."""
+    fp = fingerprints(col)
+    return df.select("*", *[fp[f].alias(f) for f in forms])
+
+
+def structure_logs(df: DataFrame, names: dict[str, int], value: str = "value") -> DataFrame:
+    """Add named columns taken from 1-based space-separated fields of a log line column."""
+    return df.select("*", *[field(value, pos).alias(name) for name, pos in names.items()])
+
+
 def fields(value: Column | str) -> Column:
     """Split a log line into fields: trailing spaces removed, then every single space splits."""
     c = F.col(value) if isinstance(value, str) else value

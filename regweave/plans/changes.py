@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regweave.functions.dates import (add_months, calendar_enrich, day_gap, month_start,
-                                      normalize_timestamps)
+from regweave.functions.dates import calendar_enrich, normalize_timestamps, period_rollup, reschedule
 from regweave.session import use_utc
 from regweave.sources.tables import Tables
 
@@ -30,19 +29,12 @@ def change_filing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each change's one-month filing due date, its lag in days and whether it was late."""
     use_utc(spark)
     ch = Tables(spark, tables_dir)["company_change_info"].select("id", "change_time", "createTime")
-    ch = normalize_timestamps(ch, "change_time")
-    return ch.select(
-        "id", "change_ts", "createTime",
-        add_months("change_ts", 1).alias("due_ts"),
-        day_gap("createTime", "change_ts").alias("lag_days"),
-        (F.col("createTime") > add_months("change_ts", 1)).alias("late"))
+    ch = reschedule(normalize_timestamps(ch, "change_time"), "change_ts", {"months": 1}, against="createTime")
+    return ch.select("id", "change_ts", "createTime", "due_ts", "lag_days", "late")
 
 
 def change_activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry changes per calendar month (half-open periods) and change item."""
     use_utc(spark)
-    ch = Tables(spark, tables_dir)["company_change_info"].where(F.col("createTime").isNotNull())
-    return (ch.groupBy(month_start("createTime").alias("period_start"), "change_item")
-            .agg(F.count(F.lit(1)).alias("changes"))
-            .select("period_start", add_months("period_start", 1).alias("period_end"),
-                    "change_item", "changes"))
+    ch = Tables(spark, tables_dir)["company_change_info"]
+    return period_rollup(ch, "createTime", "month", {"changes": F.count(F.lit(1))}, keys=["change_item"])

@@ -206,8 +206,7 @@ def scrub_company_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def company_name_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every company row keyed by the MD5 of its scrubbed name in three forms."""
     company = Tables(spark, tables_dir)["company"]
-    fp = T.fingerprints("name")
-    return company.select("id", "name", *[c.alias(n) for n, c in fp.items()])
+    return T.fingerprint_keys(company.select("id", "name"), "name")
 
 
 def company_documents(company: DataFrame) -> DataFrame:

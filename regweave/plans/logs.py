@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regweave.functions import text as T
-from regweave.functions.dates import shard_suffix
+from regweave.functions.dates import period_rollup, period_shards, shard_suffix
 from regweave.operators.ranking import top_k, top_n_per_group
 from regweave.session import use_utc, work_path
 from regweave.sources.tables import Tables
@@ -148,11 +148,8 @@ def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str) -> Data
 def log_traffic_rollup(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:
     """Messages and distinct keys per topic in epoch-aligned periods of ``minutes``."""
     log = Tables(spark, tables_dir)["log_messages"]
-    w = F.window("ts", f"{minutes} minutes")
-    out = log.groupBy(w.alias("w"), "topic").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("msg_key").alias("keys"))
-    return out.select(F.col("w.start").alias("period_start"), F.col("w.end").alias("period_end"),
-                      "topic", "messages", "keys")
+    return period_rollup(log, "ts", f"{minutes} minutes",
+                         {"messages": F.count(F.lit(1)), "keys": F.count_distinct("msg_key")}, keys=["topic"])
 
 
 def log_period_shards(spark: SparkSession, tables_dir: str, interval: int = 7) -> DataFrame:
@@ -161,13 +158,7 @@ def log_period_shards(spark: SparkSession, tables_dir: str, interval: int = 7) -
     use_utc(spark)
     log = Tables(spark, tables_dir)["log_messages"]
     sharded = log.select("*", *[shard_suffix("ts", i).alias(f"shard_{i}") for i in (1, 7, 30)])
-    chosen = f"shard_{interval}" if interval in (1, 7, 30) else None
-    path = work_path(spark, "log_shards")
-    if chosen:
-        sharded.write.mode("overwrite").partitionBy(chosen).parquet(path)
-    else:
-        sharded.withColumn("shard", F.lit("")).write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = period_shards(sharded, "ts", interval, work_path(spark, "log_shards"))
     return stored.select("kafka_partition", "kafka_offset", "ts",
                          *[F.col(f"shard_{i}").cast("string") for i in (1, 7, 30)])
 

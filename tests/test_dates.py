@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from regweave.functions.dates import (add_months, calendar_enrich, day_gap, normalize_timestamps,
@@ -60,3 +62,33 @@ def test_shards(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 2, 14, 23, 0),)], "ts timestamp")
     r = df.select(*[shard_suffix("ts", i).alias(str(i)) for i in (1, 7, 30, 5)]).first()
     assert tuple(r) == ("_20240214", "_20240212_20240218", "_20240201_20240229", "")
+
+
+def test_period_rollup_grains(spark):
+    from regweave.functions.dates import period_rollup
+    t = dt.datetime(2024, 2, 29, 23, 50, 5)
+    df = spark.createDataFrame([(t, "a"), (t, "b"), (None, "a")], "ts timestamp, k string")
+    want = {
+        "15 minutes": (dt.datetime(2024, 2, 29, 23, 45), dt.datetime(2024, 3, 1, 0, 0)),
+        "hour": (dt.datetime(2024, 2, 29, 23, 0), dt.datetime(2024, 3, 1, 0, 0)),
+        "day": (dt.datetime(2024, 2, 29), dt.datetime(2024, 3, 1)),
+        "week": (dt.datetime(2024, 2, 26), dt.datetime(2024, 3, 4)),
+        "month": (dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)),
+        "quarter": (dt.datetime(2024, 1, 1), dt.datetime(2024, 4, 1)),
+    }
+    for grain, (start, end) in want.items():
+        got = period_rollup(df, "ts", grain, {"n": F.count(F.lit(1))}).collect()
+        assert [tuple(r) for r in got] == [(start, end, 2)], grain
+
+
+def test_reschedule_units_and_lag(spark):
+    from regweave.functions.dates import reschedule
+    base = dt.datetime(2023, 1, 31, 8, 30)
+    df = spark.createDataFrame([(base, dt.datetime(2023, 3, 1, 8, 0)), (base, None)],
+                               "t timestamp, done timestamp")
+    got = reschedule(df, "t", {"years": 1, "months": 1, "hours": 2}, against="done").collect()
+    assert got[0]["due_ts"] == dt.datetime(2024, 2, 29, 10, 30)
+    assert got[0]["lag_days"] == 28 and got[0]["late"] is False
+    assert got[1]["lag_days"] is None and got[1]["late"] is None
+    with pytest.raises(ValueError):
+        reschedule(df, "t", {"weeks": 1})
