@@ -8,13 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# State store that keeps streaming state in RocksDB on local disk, so state
+# of long windows over many keys does not have to fit in executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app: str = "regweave", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     Adaptive execution coalesces shuffle partitions and splits skewed join
     partitions at run time, so ``shuffle_partitions`` is an upper bound rather
-    than a hand-tuned count.
+    than a hand-tuned count.  With ``rocksdb_state`` streaming state lives in
+    RocksDB with changelog checkpoints; the in-memory default is faster only
+    while state is small.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -26,6 +33,10 @@ def build_session(app: str = "regweave", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if rocksdb_state:
+        builder = (builder
+                   .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+                   .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
