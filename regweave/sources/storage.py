@@ -42,11 +42,10 @@ def dated_snapshot(df: DataFrame, base: str, stage: str, run_date: dt.date | Non
     The table is partitioned by ``run_date`` with dynamic partition overwrite,
     so rewriting a date replaces that date only and leaves the others.
     """
-    spark = df.sparkSession
-    day = run_date or default_run_date(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    day = run_date or default_run_date(df.sparkSession)
     (df.withColumn("run_date", F.lit(day).cast("date"))
-       .write.mode("overwrite").partitionBy("run_date").parquet(f"{base.rstrip('/')}/{stage}"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("run_date").parquet(f"{base.rstrip('/')}/{stage}"))
 
 
 def read_snapshot(spark: SparkSession, base: str, stage: str, run_date: dt.date) -> DataFrame:

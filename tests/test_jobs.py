@@ -190,3 +190,23 @@ def test_registry_full_round_trip(spark, sf):
     built = registry.full_documents(spark, sf)
     assert stored.columns == ["name", "json"]
     assert Counter(tuple(r) for r in stored.collect()) == Counter(tuple(r) for r in built.collect())
+
+
+def test_dated_snapshots_replace_only_their_date(spark, sf, tmp_path):
+    from regweave.sources.storage import dated_snapshot, read_snapshot
+    base = str(tmp_path / "snapshots")
+    d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    changes = Tables(spark, sf)["company_change_info"]
+    dated_snapshot(changes, base, "change", d1)
+    dated_snapshot(changes.limit(5), base, "change", d2)
+    dated_snapshot(changes.where(F.col("company_id").isNotNull()), base, "change", d1)
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+    def bag(df):
+        return Counter(tuple(utc(v) for v in r) for r in df.collect())
+
+    want1 = bag(changes.where(F.col("company_id").isNotNull()))
+    assert bag(read_snapshot(spark, base, "change", d1).drop("run_date")) == want1
+    assert read_snapshot(spark, base, "change", d2).count() == 5
+    stage = company.dated_stage_snapshot(spark, sf, run_date=d1, base=str(tmp_path / "job"))
+    assert bag(stage.drop("run_date")) == bag(changes)
