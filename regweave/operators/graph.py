@@ -76,41 +76,39 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _star(edges: DataFrame) -> DataFrame:
+    """The same links as a set: from the larger to the smaller id, once each."""
+    return (edges.where(F.col("u") != F.col("v"))
+            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+
+
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components by alternating large-star and small-star rounds.
 
     ``nodes`` holds ``id``; ``edges`` holds undirected ``(u, v)`` between nodes.
     Returns ``(id, group_id, group_size)`` with ``group_id`` the smallest id of
     the group.  The rounds contract every component into a star around its
     smallest id (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014); neighbour minima are partial aggregates, so a node with
-    very many links is reduced map-side before the shuffle.
+    Beyond", 2014) and end when a round changes no link; neighbour minima are
+    partial aggregates, so a node with very many links is reduced map-side
+    before the shuffle.
     """
-    e = (edges.where(F.col("u") != F.col("v"))
-         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-         .distinct())
-    e = _cut(e)
-    for _ in range(max_rounds):
+    e, seen = _cut(_star(edges)), None
+    while True:
+        # One aggregate tells whether a round changed the set of links.
+        now = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == seen or now[0] == 0:
+            break
+        seen = now
         # large star: every neighbour larger than u links to the minimum of u's neighbourhood
         nb = _both_ways(e)
-        m = nb.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = (nb.join(m, "u").where(F.col("v") > F.col("u"))
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        large = _cut(large.where(F.col("u") != F.col("v")).distinct())
+        m = nb.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
+        large = _star(nb.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
         # small star: u and its smaller neighbours link to the minimum of them
-        nb2 = _both_ways(large).where(F.col("v") <= F.col("u"))
-        m2 = nb2.groupBy("u").agg(F.min("v").alias("m"))
-        small = (nb2.join(m2, "u")
-                 .select(F.col("v").alias("a"), F.col("m").alias("b"))
-                 .unionByName(m2.select(F.col("u").alias("a"), F.col("m").alias("b"))))
-        small = (small.where(F.col("a") != F.col("b"))
-                 .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                 .distinct())
-        small = _cut(small)
-        changed = (small.subtract(e).limit(1).count() + e.subtract(small).limit(1).count()) > 0
-        e = small
-        if not changed:
-            break
+        m2 = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(m2, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            m2.select("u", F.col("m").alias("v")))
+        e = _cut(_star(small))
     label = (_both_ways(e).groupBy("u").agg(F.min("v").alias("m"))
              .select(F.col("u").alias("_id"), F.least("u", "m").alias("_g")))
     grouped = (nodes.select("id").join(label, F.col("id") == F.col("_id"), "left")
