@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from regweave.llm.spans import BASE, Texts, mixed, span_hashes, text_slices
+from regweave.llm.spans import BASE, Texts, mixed, span_hashes, text_hash, text_slices
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -88,13 +88,14 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts of every text of ``docs``, in one pass; a null text counts as empty."""
+    """``doc_id``, ``text_hash`` and the counts of every text of ``docs``, in one pass; a null text counts as empty."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, texts in text_slices(batch.column("text")):
                 found = measure(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first).cast(pa.int64()),
-                     *[pa.array(found[c], pa.int64()) for c in COUNTS]], ["doc_id", *COUNTS])
+                    [*[batch.column(c).slice(first, last - first) for c in ("doc_id", "text_hash")],
+                     *[pa.array(found[c], pa.int64()) for c in COUNTS]], ["doc_id", "text_hash", *COUNTS])
 
-    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
+    return docs.select("doc_id", text_hash().alias("text_hash"), "text").mapInArrow(
+        count, "doc_id long, text_hash long, " + ", ".join(f"{c} long" for c in COUNTS))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regweave.llm.spans import BASE, Texts, mixed, span_hashes, text_slices
+from regweave.llm.spans import BASE, Texts, mixed, span_hashes, text_hash, text_slices
 from regweave.operators.graph import connected_groups
 from regweave.session import work_path
 
@@ -95,8 +95,7 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 
 def _texts(docs: DataFrame) -> DataFrame:
     """Documents with the hash by which equal texts are known; null counts as empty."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return docs.select("doc_id", text_hash().alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -141,11 +140,11 @@ def _overlapping(similarity: float):
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``(doc_id, text_hash, class_id, class_size)`` for every row of ``docs``.
+    """``(doc_id, text_hash, class_key, class_id, class_size)`` for every row of ``docs``.
 
     Documents are linked when their texts are equal, or when the weighted
     Jaccard similarity of their shingles, without case, reaches ``similarity``;
-    linked documents form a class, and ``class_id`` is its smallest ``doc_id``.
+    linked documents form a class, known by ``class_key``; ``class_id`` is its smallest ``doc_id``.
     Null texts count as empty, and all empty texts are one class.
 
     Equal texts are one node from the start.  All nodes of a band's bucket are
@@ -202,7 +201,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
 
     grouped = keyed.select("doc_id", "text_hash").join(known, "text_hash", "left").withColumn("group", F.coalesce("group", "text_hash"))
     classes = grouped.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return grouped.join(classes, "group").select("doc_id", "text_hash", "class_id", "class_size")
+    return grouped.join(classes, "group").select("doc_id", "text_hash", F.col("group").alias("class_key"), "class_id", "class_size")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

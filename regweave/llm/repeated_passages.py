@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regweave.llm.spans import Texts, gather, span_hashes, text_slices
+from regweave.llm.spans import Texts, gather, span_hashes, text_hash, text_slices
 from regweave.session import work_path
 
 ANCHOR_BYTES = 32
@@ -120,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("id"), text_hash().alias("text_hash"), "text")
     places = stored(texts.select("id", "text_hash", "text").mapInArrow(
         _find_contexts(length), "id long, text_hash long, low long, high long, anchor long, context long"), "contexts")
 

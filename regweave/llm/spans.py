@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # An odd multiplier for hashes of spans, its inverse modulo 2**64, and the steps of a common 64-bit mixer.
 BASE = 0x9E3779B97F4A7C15
@@ -33,6 +35,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def text_hash() -> Column:
+    """The hash by which a row's text is known where ids may be null or repeated; null counts as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 class Texts(NamedTuple):
     """UTF-8 bytes of consecutive texts; text ``i`` is ``data[ends[i]:ends[i + 1]]``."""
 
