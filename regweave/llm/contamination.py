@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regweave.llm.spans import Texts, mixed, text_slices
+from regweave.llm.spans import Texts, map_texts, mixed, text_slices
 
 STEPS = 48  # of a walk, which then covers about 24 characters
 SAMPLE = 14  # steps that make up a key
@@ -167,7 +167,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, similarity: fl
     found = docs.sparkSession.createDataFrame([], schema)
     for number in range(blocks):
         rows = [(r.item_id, r.text) for r in dealt.where(F.col("block") == number).collect()]
-        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(_search(rows, similarity, recall), schema))
+        found = found.unionByName(map_texts(docs.select("doc_id", "text"), _search(rows, similarity, recall), schema))
     return found
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from regweave.llm.spans import BASE, Texts, mixed, span_hashes, text_hash, text_slices
+from regweave.llm.spans import BASE, Texts, map_texts, mixed, span_hashes, text_hash, text_slices
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -97,5 +97,5 @@ def with_measures(docs: DataFrame) -> DataFrame:
                     [*[batch.column(c).slice(first, last - first) for c in ("doc_id", "text_hash")],
                      *[pa.array(found[c], pa.int64()) for c in COUNTS]], ["doc_id", "text_hash", *COUNTS])
 
-    return docs.select("doc_id", text_hash().alias("text_hash"), "text").mapInArrow(
-        count, "doc_id long, text_hash long, " + ", ".join(f"{c} long" for c in COUNTS))
+    return map_texts(
+        docs.select("doc_id", text_hash().alias("text_hash"), "text"), count, "doc_id long, text_hash long, " + ", ".join(f"{c} long" for c in COUNTS))

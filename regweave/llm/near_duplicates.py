@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regweave.llm.spans import BASE, Texts, mixed, span_hashes, text_hash, text_slices
+from regweave.llm.spans import BASE, Texts, map_texts, mixed, span_hashes, text_hash, text_slices
 from regweave.operators.graph import connected_groups
 from regweave.session import work_path
 
@@ -155,7 +155,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     spark = docs.sparkSession
     path = work_path(spark, "band-keys")
     texts = _texts(docs)
-    texts.mapInArrow(_keyed, "doc_id long, text_hash long, keys array<long>").write.parquet(path)
+    map_texts(texts, _keyed, "doc_id long, text_hash long, keys array<long>").write.parquet(path)
     keyed = spark.read.parquet(path)
 
     nodes = keyed.groupBy("text_hash").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "keys")).alias("one"))
@@ -175,16 +175,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     wanted = (buckets.select("text_hash").distinct().join(nodes, "text_hash")
               .select("text_hash", F.col("one.id").alias("_id")))
     path = work_path(spark, "units")
-    (texts.withColumn("_id", F.coalesce("doc_id", F.lit(0))).join(wanted, ["text_hash", "_id"])
-     .select("doc_id", "text_hash", "text").mapInArrow(_unit_sets, "doc_id long, text_hash long, units binary")
-     .write.parquet(path))
+    needed = texts.withColumn("_id", F.coalesce("doc_id", F.lit(0))).join(wanted, ["text_hash", "_id"])
+    map_texts(needed.select("doc_id", "text_hash", "text"), _unit_sets,
+              "doc_id long, text_hash long, units binary").write.parquet(path)
     units = spark.read.parquet(path)
 
     def linked(candidates: DataFrame) -> DataFrame:
         both = (candidates.join(units.select(F.col("text_hash").alias("u"), F.col("units").alias("a")), "u")
                 .join(units.select(F.col("text_hash").alias("v"), F.col("units").alias("b")), "v"))
         path = work_path(spark, "links")
-        both.mapInArrow(_overlapping(similarity), "u long, v long").write.parquet(path)
+        map_texts(both, _overlapping(similarity), "u long, v long").write.parquet(path)
         return spark.read.parquet(path)
 
     def groups(links: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regweave.llm.spans import map_texts
 from regweave.llm.tokens import encode_column, tokenizer_text
 from regweave.session import work_path
 
@@ -70,7 +71,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              ["doc_id", "piece", "start", "length", "ids_crc32", "key"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return map_texts(docs.select("doc_id", "text"), cut, PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024,

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An odd multiplier for hashes of spans, its inverse modulo 2**64, and the steps of a common 64-bit mixer.
@@ -40,6 +40,12 @@ def text_hash() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` with batches of at most 8 MB, so that long texts don't fill the memory of executors."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return df.mapInArrow(function, schema)
+
+
 class Texts(NamedTuple):
     """UTF-8 bytes of consecutive texts; text ``i`` is ``data[ends[i]:ends[i + 1]]``."""
 
@@ -58,7 +64,7 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return mixed((sums[stops] - sums[starts]) * powers(INVERSE, len(sums))[starts])
 
 
-def text_slices(column: pa.Array, max_bytes: int = 3_000_000) -> Iterator[tuple[int, int, Texts]]:
+def text_slices(column: pa.Array, max_bytes: int = 600_000) -> Iterator[tuple[int, int, Texts]]:
     """Cut a string column into runs of rows of at most ``max_bytes``, or one longer row; null counts as empty.
 
     Arrays that a caller derives from a run stay small, however long the batch is.

@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regweave.llm.spans import map_texts
 from regweave.llm.tokens import encode_column, tokenizer_text, word_encoder
 from regweave.session import work_path
 
@@ -66,9 +67,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             piece.append(struct.pack("<II", SKIPPABLE, len(seek)) + seek)
             yield flush()
 
-    (docs.select("doc_id", "text")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(frames, "piece binary")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    (map_texts(ordered, frames, "piece binary")
      .select(F.col("piece").cast("string"))
      .write.option("lineSep", SEPARATOR.decode("ascii")).text(path))
 
