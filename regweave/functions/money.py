@@ -29,7 +29,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regweave.operators.lookup import bounded_broadcast
 
 AMOUNT_TYPE = "decimal(38,6)"
 DEFAULT_CURRENCY = "人民币"
@@ -89,7 +88,7 @@ def normalize_amounts(df: DataFrame, col: str, units: DataFrame, prefix: str = "
     first_run = F.regexp_extract(F.col(rest), r"\d+", 0)
     out = out.withColumn(unit, F.when(first_run == "", F.col(rest))
                          .otherwise(F.expr(f"replace({rest}, regexp_extract({rest}, '\\\\d+', 0), '')")))
-    out = out.join(bounded_broadcast(units), F.col(unit) == F.col("_dict_unit"), "left")
+    out = out.join(units, F.col(unit) == F.col("_dict_unit"), "left")
     frac_len = F.when(F.instr(F.col(num), ".") > 0,
                       F.length(F.col(num)) - F.instr(F.col(num), ".")).otherwise(F.lit(0))
     wan = F.when(F.col(unit).contains(TEN_THOUSAND), F.lit(4)).otherwise(F.lit(0))

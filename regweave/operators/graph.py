@@ -21,7 +21,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ultimate_parents(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ultimate_parents(nodes: DataFrame) -> DataFrame:
     """Follow parent links to the top parent by pointer jumping.
 
     ``nodes`` holds ``(id, parent_id)``, one row per id; a parent of 0 or null
@@ -45,7 +45,7 @@ def ultimate_parents(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
               .otherwise(F.lit(0)).alias("dist"),
              (F.col("parent").isNotNull() & F.col("_node").isNull()).alias("broken")))
     s = _cut(s)
-    for _ in range(max_rounds):
+    while True:
         nxt = s.alias("a").join(
             s.select(F.col("id").alias("b_id"), F.col("done").alias("b_done"),
                      F.col("anc").alias("b_anc"), F.col("dist").alias("b_dist"),

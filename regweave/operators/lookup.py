@@ -1,9 +1,8 @@
 """Dictionary lookups: decoding codes against small code tables.
 
 Dictionaries (provinces, industries, currency units, blacklists) are joined,
-never collected into Python.  A dictionary is broadcast only after its row
-count has been checked against a bound; a larger one falls back to a shuffled
-join, so a dictionary that grows with the data cannot exhaust executor memory.
+never collected into Python.  Spark broadcasts a dictionary while its size in
+bytes is under the session's threshold and shuffles it beyond that.
 """
 
 from __future__ import annotations
@@ -11,28 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dictionary that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-# Results of size checks already made, by session and plan, so a dictionary
-# used by several steps of one job is counted once.
-_checked: dict[tuple, bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
-    dictionary and bounded for a table that turned out large.
-    """
-    if df.isStreaming:
-        return df
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
-
-
 def code_dictionary(lookup: DataFrame, dict_name: str) -> DataFrame:
     """``(code, label)`` of one dictionary of the code table, one row per code."""
     return (lookup.where(F.col("dict") == dict_name)
@@ -54,7 +31,7 @@ def decode_codes(df: DataFrame, col: Column | str, dictionary: DataFrame, out: s
     tmp_key, tmp_code, tmp_label = f"_{out}_key", f"_{out}_code", f"_{out}_label"
     d = dictionary.select(F.col("code").alias(tmp_code), F.col("label").alias(tmp_label))
     joined = (df.withColumn(tmp_key, key)
-              .join(bounded_broadcast(d), F.col(tmp_key) == F.col(tmp_code), "left"))
+              .join(d, F.col(tmp_key) == F.col(tmp_code), "left"))
     label = (F.when(c.isNull(), F.lit(on_null))
               .when(F.col(tmp_code).isNull(), F.lit(on_miss))
               .otherwise(F.col(tmp_label)))

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regweave.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast
-
 
 def project_rename(df: DataFrame, mapping: dict[str, str],
                    constants: dict[str, object] | None = None) -> DataFrame:
@@ -31,34 +29,24 @@ def drop_blank_keys(df: DataFrame, key: str, blanks: tuple[str, ...] = ("",)) ->
     return df.where(k.isNotNull() & ~k.cast("string").isin(*blanks))
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int | None = None,
-                row_id: list[Column] | None = None) -> DataFrame:
-    """Bernoulli sample without replacement, each row kept with probability ``fraction``.
+def sample_rows(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+    """Keep about ``fraction`` of the rows, the same ones however the rows lie in files and partitions.
 
-    Without ``row_id`` this is Spark's sampler, which depends on partitioning.
-    With ``row_id`` (columns that identify a physical row, such as the file
-    name and row index of a file scan) each row is kept when a seeded hash of
-    its identity falls under the fraction: repeatable, independent of how the
-    input is partitioned, and free of any shuffle.  Identical copies have
-    different identities, so they are drawn independently.
+    A row stays when a seeded hash of its values and of its number among
+    identical rows falls under the fraction, so copies are drawn independently.
+    Identical rows are counted map-side before the shuffle.
     """
-    if row_id is None:
-        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    s = 0 if seed is None else seed
-    h = F.xxhash64(F.lit(s), *row_id)
+    copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*df.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy")))
+    h = F.xxhash64(F.lit(seed), "_copy", *[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in df.columns])
     # xxhash64 is uniform over signed 64-bit values; map it to [0, 1).
     u = (h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    return df.where(u < F.lit(fraction))
-
-
-def file_row_id(df: DataFrame) -> list[Column]:
-    """Identity of each row of a file scan: its file name and row index in that file."""
-    return [df["_metadata.file_name"], df["_metadata.row_index"]]
+    return copies.where(u < F.lit(fraction)).select(*df.columns)
 
 
 def label_partitions(df: DataFrame, col: str, out: str = "label") -> DataFrame:
-    """Append ``_`` and the 1-based number of the partition holding each row; null stays null."""
-    return df.withColumn(out, F.concat(F.col(col), F.lit("_"),
+    """Append ``_`` and the 1-based number of the partition holding each row; null prints as ``null``."""
+    return df.withColumn(out, F.concat(F.coalesce(F.col(col), F.lit("null")), F.lit("_"),
                                        (F.spark_partition_id() + 1).cast("string")))
 
 
@@ -108,17 +96,9 @@ def polymorphic_join(df: DataFrame, type_col: str, ref_col: str,
     return out
 
 
-def cross_pairs(left: DataFrame, right: DataFrame, max_right_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Every pair of a left row and a right row, for a right side of bounded size.
-
-    The right side is a dictionary: it is broadcast after a size check, and a
-    larger right side is refused, because all pairs of two growing tables is
-    a quadratic result no cluster should be asked to produce.
-    """
-    n = right.limit(max_right_rows + 1).count()
-    if n > max_right_rows:
-        raise ValueError(f"right side of a cross product exceeds {max_right_rows} rows")
-    return left.crossJoin(bounded_broadcast(right, max_right_rows))
+def cross_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of a left row and a right row: for dictionaries that do not grow with the data."""
+    return left.crossJoin(right)
 
 
 def observed_totals(df: DataFrame, name: str, **aggregates: Column) -> tuple[DataFrame, Observation]:

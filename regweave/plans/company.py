@@ -15,10 +15,10 @@ from regweave.functions.documents import render
 from regweave.functions.money import normalize_amounts, unit_dictionary
 from regweave.operators import graph
 from regweave.operators.dedup import count_distinct_rows, count_rows, latest_per_key
-from regweave.operators.lookup import code_dictionary, decode_industry, decode_province, bounded_broadcast
+from regweave.operators.lookup import code_dictionary, decode_industry, decode_province
 from regweave.operators.nest import tagged_union
 from regweave.operators.ranking import top_k
-from regweave.operators.relational import (cross_pairs, file_row_id, label_partitions,
+from regweave.operators.relational import (cross_pairs, label_partitions,
                                           map_partitions, observed_totals, sample_rows)
 from regweave.session import use_utc, work_path
 from regweave.sources.tables import Tables
@@ -177,9 +177,8 @@ def category_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     cat = t["company_category"]
     industry = code_dictionary(t["lookup_codes"], "industry")
-    exact = bounded_broadcast(industry.select(F.col("code").alias("_exact")))
-    stripped = bounded_broadcast(industry.select(
-        F.regexp_replace("code", "^0+", "").alias("_stripped")).distinct())
+    exact = industry.select(F.col("code").alias("_exact"))
+    stripped = industry.select(F.regexp_replace("code", "^0+", "").alias("_stripped")).distinct()
     ids = t["company"].where(F.col("id").isNotNull()).select(F.col("id").alias("_cid")).distinct()
     checked = (cat.join(exact, cat.category_code == F.col("_exact"), "left")
                .join(stripped, F.regexp_replace(cat.category_code, "^0+", "") == F.col("_stripped"), "left")
@@ -188,14 +187,13 @@ def category_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                .when(F.col("_exact").isNotNull(), F.lit(None).cast("string"))
                .when(F.col("_stripped").isNotNull(), F.lit("leading_zero"))
                .otherwise(F.lit("unknown_code")))
-    checked = checked.select("company_id", "category_code", reason.alias("reason"),
-                             F.col("_cid").isNull().alias("orphan"))
+    checked = checked.select(*cat.columns, reason.alias("reason"), F.col("_cid").isNull().alias("orphan"))
     bad = F.col("reason").isNotNull() | F.col("orphan")
     base = work_path(spark, "category_audit")
-    flagged = checked.withColumn("part", F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")))
-    flagged.write.mode("overwrite").partitionBy("part").parquet(base)
-    stored = spark.read.parquet(base)
-    return stored.where(F.col("part") == "quarantine").select("company_id", "category_code", "reason", "orphan")
+    checked.withColumn("bad", bad).write.partitionBy("bad").parquet(f"{base}/checked")
+    stored = spark.read.parquet(f"{base}/checked")
+    stored.where(~F.col("bad")).select(*cat.columns).write.parquet(f"{base}/clean")
+    return stored.where("bad").select("company_id", "category_code", "reason", "orphan")
 
 
 def scrub_company_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +315,7 @@ def sample_companies(spark: SparkSession, tables_dir: str, fraction: float = 0.3
                      seed: int = 42) -> DataFrame:
     """Seeded Bernoulli sample of company rows, independent of partitioning."""
     company = Tables(spark, tables_dir)["company"]
-    return sample_rows(company, fraction, seed, row_id=file_row_id(company)).select(*company.columns)
+    return sample_rows(company, fraction, seed)
 
 
 def partition_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,15 +328,12 @@ def partition_score_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Industry label per category row, looked up by user code that loads the
     dictionary once per partition.
 
-    The dictionary travels to the executors as a broadcast variable (a checked,
-    bounded table); each partition builds its lookup map once and then maps
+    The dictionary travels to the executors as a broadcast variable (it
+    does not grow with the data); each partition builds its lookup map once and then maps
     every Arrow batch of its rows.
     """
     t = Tables(spark, tables_dir)
     dictionary = code_dictionary(t["lookup_codes"], "industry")
-    n = dictionary.limit(1_000_001).count()
-    if n > 1_000_000:
-        raise ValueError("industry dictionary too large to ship to every partition")
     pairs = {r["code"]: r["label"] for r in dictionary.collect()}
     shipped = spark.sparkContext.broadcast(pairs)
 

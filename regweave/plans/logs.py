@@ -136,13 +136,13 @@ def daily_top_products(spark: SparkSession, tables_dir: str, n: int = 3) -> Data
 def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct message keys per topic and epoch-aligned hour.
 
-    HyperLogLog++ sketches with 1% relative standard deviation are merged
+    HyperLogLog sketches, which count small sets exactly, are merged
     map-side, so a heavy user or topic never gathers its keys in one place.
     """
     use_utc(spark)
     log = Tables(spark, tables_dir)["log_messages"].where(F.col("msg_key").isNotNull())
     return (log.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "topic")
-            .agg(F.approx_count_distinct("msg_key", 0.01).alias("users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("msg_key", 14)).alias("users")))
 
 
 def log_traffic_rollup(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:

@@ -349,13 +349,14 @@ def _nested_under(src: RegistrySources, header: DataFrame, header_key: str, owne
     """Nest detail lists under header rows, then the headers under their owner company.
 
     Detail rows whose header does not exist are dropped by the join; headers
-    without an owner are dropped.  ``header_struct`` wraps the header fields in
+    without an owner are dropped; a detail table that is absent gives empty lists.  ``header_struct`` wraps the header fields in
     one field (as ``baseInfo``); otherwise the fields are inlined.
     """
     lists = []
     for spec in details:
         d = src.table(spec.table)
         if d is None:
+            lists.append((header.sparkSession.createDataFrame([], f"_fk bigint, {spec.name} array<string>"), "_fk", spec.name))
             continue
         if src.cut:
             d = d.join(header.select(F.col(header_key).alias("_hk")),

@@ -85,7 +85,7 @@ def test_approx_distinct_users_per_hour(spark, sf):
            for r in logs.approx_distinct_users_per_hour(spark, sf).collect()}
     assert set(got) == set(exact)
     for k, n in exact.items():
-        assert abs(got[k] - n) <= max(2, 0.05 * n), (k, got[k], n)
+        assert abs(got[k] - n) <= (0 if n <= 100 else 0.05 * n), (k, got[k], n)
 
 
 def test_approx_capital_quantiles(spark, sf):
@@ -116,11 +116,8 @@ def test_partition_labels(spark, sf):
     assert sorted(r["id"] for r in got) == sorted(names)
     for r in got:
         name = names[r["id"]]
-        if name is None:
-            assert r["label"] is None
-            continue
         head, _, k = r["label"].rpartition("_")
-        assert head == name and 1 <= int(k) <= parts
+        assert head == ("null" if name is None else name) and 1 <= int(k) <= parts
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
@@ -136,20 +133,16 @@ def test_partition_score_lookup(spark, request, which):
     assert got == want
 
 
-def test_sample_companies(spark, sf):
+def test_sample_companies(spark, sf, tmp_path):
     source = Counter(tuple(utc(v) for v in r.values()) for r in rows(sf, "company"))
     first = company.sample_companies(spark, sf)
     got = Counter(tuple(utc(v) for v in r) for r in first.collect())
     assert not got - source
     n, total = sum(got.values()), sum(source.values())
     assert abs(n / total - 0.3) < 0.05
-    # Repeatable whatever the partitioning of the scan.
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
-    try:
-        again = Counter(tuple(utc(v) for v in r) for r in company.sample_companies(spark, sf).collect())
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert again == got
+    # The same rows in other files give the same sample.
+    spark.read.parquet(f"{sf}/company.parquet").repartition(3).write.parquet(f"{tmp_path}/company.parquet")
+    assert Counter(tuple(utc(v) for v in r) for r in company.sample_companies(spark, str(tmp_path)).collect()) == got
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
