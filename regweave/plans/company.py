@@ -190,10 +190,10 @@ def category_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = checked.select(*cat.columns, reason.alias("reason"), F.col("_cid").isNull().alias("orphan"))
     bad = F.col("reason").isNotNull() | F.col("orphan")
     base = work_path(spark, "category_audit")
-    checked.withColumn("bad", bad).write.partitionBy("bad").parquet(f"{base}/checked")
+    checked.withColumn("bad", bad.cast("int")).write.partitionBy("bad").parquet(f"{base}/checked")
     stored = spark.read.parquet(f"{base}/checked")
-    stored.where(~F.col("bad")).select(*cat.columns).write.parquet(f"{base}/clean")
-    return stored.where("bad").select("company_id", "category_code", "reason", "orphan")
+    stored.where("bad = 0").select(*cat.columns).write.parquet(f"{base}/clean")
+    return stored.where("bad = 1").select("company_id", "category_code", "reason", "orphan")
 
 
 def scrub_company_text(spark: SparkSession, tables_dir: str) -> DataFrame:
