@@ -51,22 +51,58 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        # Hashes of known words in order, each with its place in the arrays below.
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
         self._first, self._count = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.asarray(e.ids, np.uint32) for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str], hashes: list[int]) -> None:
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in turn and their number in each: encoded as the lines of one text, which costs less."""
+        found = self._tokenizer.encode("\n".join(words), add_special_tokens=False)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        stops = np.cumsum(sizes + 1) - 1
+        at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        word = np.searchsorted(stops, at)
+        inside = at < np.append(stops, 0)[word]  # not the line end after a word
+        return np.asarray(found.ids, np.uint32)[inside], np.bincount(word[inside], minlength=len(words))
+
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
         """Add words to the cache; a count of -1 marks words whose texts are to be encoded whole."""
-        found = self._whole(words)
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        self._first = np.append(self._first, len(self._ids) + np.cumsum(count) - count)
-        self._ids = np.concatenate([self._ids, *found])
-        count[[i for i, w in enumerate(words) if self._unsure.search(w)]] = -1
-        self._known.update(zip(hashes, range(len(self._count), len(self._count) + len(words))))
-        self._count = np.append(self._count, count)
+        # Blanks would join the line ends around them, and special tokens may take them in.
+        alone = [i for i, w in enumerate(words) if w.isspace() or self._unsure.search(w)]
+        parts = self._whole([words[i] for i in alone])
+        joined = words.copy()
+        for i in alone:
+            joined[i] = ""
+        ids, count = self._words([w for w in joined if w])
+        known = np.ones(len(words), bool)
+        known[alone] = False
+        counts = np.zeros(len(words), np.int64)
+        first = np.zeros(len(words), np.int64)
+        counts[known], first[known] = count, np.cumsum(count) - count
+        counts[alone] = [len(p) for p in parts]
+        first[alone] = len(ids) + np.cumsum(counts[alone]) - counts[alone]
+        counts[[i for i in alone if self._unsure.search(words[i])]] = -1
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, at, hashes[order])
+        self._places = np.insert(self._places, at, order + len(self._count))
+        self._first = np.append(self._first, first + len(self._ids))
+        self._ids = np.concatenate([self._ids, ids, *parts])
+        self._count = np.append(self._count, counts)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of words in the cache, -1 for new ones."""
+        if not len(self._hashes):
+            return np.full(len(hashes), -1)
+        order = np.argsort(hashes)
+        at = np.minimum(np.searchsorted(self._hashes, hashes[order]), len(self._hashes) - 1)
+        place = np.empty(len(hashes), np.int64)
+        place[order] = np.where(self._hashes[at] == hashes[order], self._places[at], -1)
+        return place
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and where each text's ids end (with a leading 0)."""
@@ -78,14 +114,13 @@ class WordEncoder:
         starts = word_starts(texts)
         stops = np.append(starts[1:], len(data))[:len(starts)]
         codes, distinct = pd.factorize(span_hashes(texts.prefix_sums(), starts, stops))
-        if len(self._known) > self._cache_words:
+        if len(self._count) > self._cache_words:
             self._forget()
-        hashes = distinct.tolist()
-        place = np.fromiter((self._known.get(h, -1) for h in hashes), np.int64, len(hashes))
+        place = self._find(distinct)
         if len(new := np.flatnonzero(place < 0)):
             at = np.zeros(len(distinct), np.int64)
             at[codes[::-1]] = np.arange(len(codes))[::-1]
-            self._learn([data[starts[i]:stops[i]].decode("utf-8", "replace") for i in at[new]], [hashes[i] for i in new])
+            self._learn([data[starts[i]:stops[i]].decode("utf-8", "replace") for i in at[new]], distinct[new])
             place[new] = np.arange(len(self._count) - len(new), len(self._count))
         words = place[codes]
         counts = self._count[words]
