@@ -63,11 +63,17 @@ def industry_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_company.groupBy("industry").agg(F.count(F.lit(1)).alias("companies"))
 
 
-def _investor_names(t: Tables) -> DataFrame:
-    """``(investor_type, investor_id, name)`` for person (human) and company investors."""
+def _names_of(company: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, name)`` of the current companies in ``ids`` (one column ``id``); others are cut before the ranking."""
+    return current_companies(company.join(ids, "id", "left_semi").select(*company.columns), ["id", "name"])
+
+
+def _investor_names(t: Tables, investors: DataFrame) -> DataFrame:
+    """``(investor_type, investor_id, name)`` for person (human) and company investors among ``investors``."""
     people = t["human"].select(F.lit(PERSON_INVESTOR).alias("investor_type"),
                                F.col("id").alias("investor_id"), "name")
-    firms = current_companies(t["company"], ["id", "name"]).select(
+    wanted = investors.where(F.col("investor_type") == COMPANY_INVESTOR).select(F.col("investor_id").alias("id"))
+    firms = _names_of(t["company"], wanted).select(
         F.lit(COMPANY_INVESTOR).alias("investor_type"), F.col("id").alias("investor_id"), "name")
     return people.unionByName(firms)
 
@@ -81,7 +87,7 @@ def top_investors(spark: SparkSession, tables_dir: str) -> DataFrame:
            .groupBy("investor_type", "investor_id")
            .agg(F.count_distinct("company_id").alias("companies")))
     best = top_k(inv, [F.col("companies").desc(), "investor_type", "investor_id"], 10)
-    named = best.join(_investor_names(t), ["investor_type", "investor_id"], "left")
+    named = best.join(_investor_names(t, best), ["investor_type", "investor_id"], "left")
     return named.select("rank", "investor_type", "investor_id", "name", "companies")
 
 
@@ -103,7 +109,8 @@ def largest_branch_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     branches = (cur.where((F.col("parent_id") != 0) & F.col("parent_id").isNotNull())
                 .groupBy("parent_id").agg(F.count(F.lit(1)).alias("branches")))
     best = top_k(branches, [F.col("branches").desc(), "parent_id"], 10)
-    names = cur.select(F.col("id").alias("parent_id"), "name")
+    names = (_names_of(t["company"], best.select(F.col("parent_id").alias("id")))
+             .select(F.col("id").alias("parent_id"), "name"))
     return best.join(names, "parent_id", "left").select("rank", "parent_id", "name", "branches")
 
 

@@ -27,6 +27,7 @@ never multiplied.  Strings are scrubbed (backslashes and quotes deleted).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 from dataclasses import dataclass, field
 
@@ -42,8 +43,8 @@ from regweave.operators.lookup import code_dictionary, decode_codes
 from regweave.operators.nest import (attach_branches, attach_first, attach_lists, attach_many,
                                      collect_children, nest_hierarchy, sorted_list)
 from regweave.operators.relational import left_enrich, polymorphic_join
-from regweave.session import use_utc
-from regweave.sources.storage import default_run_date, is_complete, stage_path
+from regweave.session import shared_dir, use_utc
+from regweave.sources.storage import completed_at, default_run_date, files_fingerprint, path_exists, stage_path
 from regweave.sources.tables import Tables
 from regweave.sources.text import keyed_text_sink, parse_keyed_lines
 
@@ -205,6 +206,12 @@ MORTGAGE_DETAILS = [
 ]
 
 
+# Every table that the build reads.
+INPUT_TABLES = ["company", "company_increment", "company_category", "company_staff", "human", "company_investor",
+                "annual_report", "company_mortgage_info", "lookup_codes",
+                *[spec.table for spec in [CHANGES, *COMPLIANCE, *REPORT_DETAILS, *MORTGAGE_DETAILS]]]
+
+
 class RegistrySources:
     """The registry tables of one folder, the root companies and the cut of child tables.
 
@@ -233,8 +240,10 @@ class RegistrySources:
     def lookup(self) -> DataFrame:
         return self.t["lookup_codes"]
 
-    def current_companies(self, columns: list[str] | None = None) -> DataFrame:
-        return latest_per_key(self.t["company"], "id", "updatetime", columns=columns)
+    def current_companies(self, ids: DataFrame, columns: list[str]) -> DataFrame:
+        """The latest version of the companies in ``ids`` (one column ``id``); others are cut before the ranking."""
+        wanted = self.t["company"].join(ids, "id", "left_semi").select(*self.t["company"].columns)
+        return latest_per_key(wanted, "id", "updatetime", columns=columns)
 
 
 def incremental_roots(t: Tables) -> DataFrame:
@@ -317,7 +326,8 @@ def investor_lists(src: RegistrySources) -> DataFrame | None:
     if inv is None:
         return None
     inv = src.for_roots(inv, "company_id").select("company_id", "investor_id", "investor_type", "amount")
-    firms = src.current_companies(["id", "name", "base", "reg_status", "legal_person_name"])
+    firms = src.current_companies(inv.where("investor_type = 2").select(F.col("investor_id").alias("id")),
+                                  ["id", "name", "base", "reg_status", "legal_person_name"])
     rows = polymorphic_join(
         inv, "investor_type", "investor_id",
         {1: (src.table("human"), "id", {"id": F.col("id"), "name": T.scrub("name")}),
@@ -484,6 +494,8 @@ class RegistryBuild:
         self.run_date = run_date or default_run_date(spark)
         t = Tables(spark, tables_dir)
         self.src = RegistrySources(spark, tables_dir, incremental_roots(t), cut=True)
+        tables = [f"{t.folder}/{name}.parquet" for name in INPUT_TABLES]
+        self.inputs = [path for path in tables if path_exists(spark, path)]
         self.load_ms = load_ms if load_ms is not None else int(time.time() * 1000)
 
     def path(self, stage: str) -> str:
@@ -499,16 +511,36 @@ class RegistryBuild:
         stamp = F.lit(self.load_ms) if stage == "distinct" else None
         keyed_text_sink(docs, self.path(stage), F.col(stage_key(stage)), doc, stamp=stamp)
 
+    def _stages_done(self) -> int:
+        """How many leading stages the unfinished run of this date has stored; 0 starts a new run.
+
+        The folder ``run`` records the input files a run started from, and a
+        stage belongs to that run when it was completed after the record.  A
+        finished run, or one whose inputs have changed since, is not resumed.
+        """
+        record = self.path("run")
+        inputs = files_fingerprint(self.spark, self.inputs)
+        started = completed_at(self.spark, record)
+        if started is not None and self.spark.read.text(record).first()[0] == inputs:
+            done = 0
+            while done < len(STAGES) and (completed_at(self.spark, self.path(STAGES[done])) or 0) > started:
+                done += 1
+            if done < len(STAGES):
+                return done
+        self.spark.range(1).select(F.lit(inputs).alias("value")).write.mode("overwrite").text(record)
+        return 0
+
     def run(self, upto: str = "distinct") -> DataFrame:
-        """Run (or resume) the stages up to ``upto``; return that stage's documents.
+        """Run the stages up to ``upto``, or resume them; return that stage's documents.
 
         Each stage's plan starts from the previous stage's stored lines, so
-        plans stay shallow; a stage whose output is complete is only read.
+        plans stay shallow.  An unfinished run goes on at its first missing
+        stage, and all later ones are built again.
         """
-        docs = None
-        for stage in STAGES[: STAGES.index(upto) + 1]:
+        docs, done = None, self._stages_done()
+        for number, stage in enumerate(STAGES[: STAGES.index(upto) + 1]):
             built = build_stage(self.src, stage, docs)
-            if not is_complete(self.spark, self.path(stage)):
+            if number >= done:
                 self.write(stage, built)
             docs = self.read(stage, built.schema)
         return docs
@@ -526,8 +558,9 @@ class RegistryBuild:
 
 def _incremental(spark: SparkSession, tables_dir: str, base: str | None,
                  run_date: dt.date | None) -> RegistryBuild:
-    from regweave.session import work_path
-    return RegistryBuild(spark, tables_dir, base or work_path(spark, "registry"), run_date)
+    """The build under ``base``; by default under a folder of the shared folder that is the same for the same tables."""
+    name = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return RegistryBuild(spark, tables_dir, base or f"{shared_dir(spark)}/registry-{name}", run_date)
 
 
 def _stage_lists(spark, tables_dir, stage, list_name, base=None, run_date=None) -> DataFrame:

@@ -17,12 +17,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a write job finished at ``path`` (its ``_SUCCESS`` marker exists).
+def completed_at(spark: SparkSession, path: str) -> int | None:
+    """When a write job finished at ``path``, in epoch milliseconds (the time of its ``_SUCCESS`` marker).
 
-    A job that stopped half-way leaves no marker, so its stage is rebuilt.
+    A job that stopped half-way leaves no marker and gives None.
     """
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+    marker = path.rstrip("/") + "/_SUCCESS"
+    if not path_exists(spark, marker):
+        return None
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marker)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(target).getModificationTime()
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when a file under ``paths`` is added, removed or rewritten; no file is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", "modificationTime", "length"))
+    return "-".join(str(x) for x in files.agg(
+        F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first())
 
 
 def default_run_date(spark: SparkSession) -> dt.date:

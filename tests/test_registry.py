@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -120,14 +121,29 @@ def test_full_build_skips_sole_proprietors(spark, scenario):
     assert ids == [1, 2, 3, 4, 5, 6]
 
 
-def test_resume_keeps_completed_stages(spark, scenario):
-    folder, base, build, out = scenario
-    marker = os.path.join(build.path("main"), "_SUCCESS")
-    before = os.path.getmtime(marker)
-    again = R.RegistryBuild(spark, folder, base, run_date=dt.date(2026, 3, 3), load_ms=123)
-    rows = {r["id"]: r["json"] for r in again.distinct_lines().collect()}
-    assert os.path.getmtime(marker) == before
+def test_resume_starts_at_the_first_missing_stage(spark, scenario, tmp_path):
+    folder, _, _, out = scenario
+    build = lambda: R.RegistryBuild(spark, folder, str(tmp_path), run_date=dt.date(2026, 3, 3), load_ms=123)
+    marker = lambda stage: os.path.join(build().path(stage), "_SUCCESS")
+    build().run("branch")
+    before = {stage: os.path.getmtime(marker(stage)) for stage in R.STAGES[:5]}
+    os.remove(marker("staff"))  # as if the run had stopped there
+    rows = {r["id"]: r["json"] for r in build().distinct_lines().collect()}
     assert rows == {i: r["json"] for i, r in out.items()}
+    same = [os.path.getmtime(marker(stage)) == before[stage] for stage in R.STAGES[:5]]
+    assert same == [True, True, False, False, False]
+
+
+def test_rerun_of_a_date_sees_changed_inputs(spark, scenario, tmp_path):
+    folder = tmp_path / "tables"
+    shutil.copytree(scenario[0], folder)
+    build = lambda ms: R.RegistryBuild(spark, str(folder), str(tmp_path / "base"), dt.date(2026, 3, 3), load_ms=ms)
+    assert {r["loadMs"] for r in build(1).distinct_lines().collect()} == {1}
+    assert {r["loadMs"] for r in build(2).distinct_lines().collect()} == {2}  # a finished run starts again
+    build(3).run("staff")
+    path = str(folder / "company_increment.parquet")
+    spark.createDataFrame([company_row(3, "新公司")], COMPANY).write.mode("overwrite").parquet(path)
+    assert [json.loads(r["json"])["name"] for r in build(4).distinct_lines().collect()] == ["新公司"]
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
