@@ -197,3 +197,27 @@ def test_secrets(spark):
     found = secrets.score_secrets(candidates, labelled).where("doc_id >= 40 and score >= 0.5").collect()
     assert {r.candidate for r in found} == set(keys[40:])
     assert secrets.score_secrets(candidates, labelled.limit(0)).where("score < 1").count() == 0
+
+
+def test_fuzzy_lines_under_a_crowded_key(spark):
+    # Made-up lines: the same twenty words in many orders share one SimHash, and each order stands there twice with two words swapped.
+    words = [f"word{chr(97 + i)}{chr(97 + i)}" for i in range(20)]
+    orders = [random.Random(n).sample(words, 20) for n in range(40)]
+    rows = [(2 * n + k, " ".join([order[k], order[1 - k], *order[2:]])) for n, order in enumerate(orders) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id for r in fuzzy_lines.remove_repeated_lines(docs).where("n_removed = 0").collect()}
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    group = {}
+    for i, (n, a) in enumerate(rows):
+        near = {group[m] for m, b in rows[:i] if edits(a, b) <= max(len(a), len(b)) * 0.1}
+        group[n] = min(near, default=n)
+        group = {m: group[n] if g in near else g for m, g in group.items()}
+    assert kept == set(group.values()) and len(kept) == 40
