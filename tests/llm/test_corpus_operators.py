@@ -221,3 +221,12 @@ def test_fuzzy_lines_under_a_crowded_key(spark):
         group[n] = min(near, default=n)
         group = {m: group[n] if g in near else g for m, g in group.items()}
     assert kept == set(group.values()) and len(kept) == 40
+
+
+def test_simhash_is_the_majority_of_each_bit(spark):
+    rows = [(i, i, 0, " ".join(random.Random(i).choices(["some", "few", "made", "up", "words"], k=i % 7 + 1))) for i in range(40)]
+    lines = spark.createDataFrame(rows, "doc_id long, text_hash long, line_no int, line string")
+    hashes = {r.w: r.h for r in lines.selectExpr("explode(split(line, ' ')) w").distinct().selectExpr("w", "xxhash64(w) h").collect()}
+    for r in fuzzy_lines.simhashes(lines).collect():
+        words = rows[r.doc_id][3].split()
+        assert r.simhash == sum(1 << bit for bit in range(63) if 2 * sum(hashes[w] >> bit & 1 for w in words) > len(words))
