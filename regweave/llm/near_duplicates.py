@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regweave.llm.spans import BASE, Texts, map_texts, mixed, span_hashes, text_hash, text_slices
@@ -19,6 +19,8 @@ from regweave.session import work_path
 SHINGLE_WORDS = 5
 # Texts with a similarity of 0.8 agree in at least one band of six values with a chance of 0.998.
 BANDS, BAND_VALUES = 21, 6
+# Texts of a bucket, and bytes of their units, that one task compares with as many others at a time.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 4_000_000
 
 
 def shingle_units(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -139,6 +141,36 @@ def _overlapping(similarity: float):
     return check
 
 
+def _links_between_classes(similarity: float):
+    """Links among the texts of two blocks, found by comparing all of them that no earlier link connects."""
+    def find(table: pa.Table) -> pa.Table:
+        table = table.sort_by("asks")
+        sets = [np.frombuffer(x, "<u4") for x in table.column("units").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        starts = np.cumsum(sizes) - sizes
+        codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        asks, rest, text, group = (table.column(c).to_numpy() for c in ("asks", "rest", "text_hash", "group"))
+        group, others, u, v = group.copy(), int((~asks).sum()), [], []
+        if others:
+            flat, marked = codes[:sizes[:others].sum()], np.zeros(codes.max() + 1, bool)
+            for a in range(others, len(text)):
+                # Two texts outside the bucket's largest class meet twice, once from either side.
+                wanted = (group[:others] != group[a]) & (~rest[:others] | (text[:others] > text[a]))
+                if not wanted.any():
+                    continue
+                own = codes[starts[a]:starts[a] + sizes[a]]
+                marked[own] = True
+                shared = np.add.reduceat(marked[flat], starts[:others], dtype=np.int64)
+                marked[own] = False
+                near = np.flatnonzero(wanted & (shared >= similarity * (sizes[:others] + sizes[a] - shared)))
+                for b in near[np.unique(group[near], return_index=True)[1]]:
+                    u.append(min(text[a], text[b]))
+                    v.append(max(text[a], text[b]))
+                group[np.isin(group, group[near])] = group[a]
+        return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+    return find
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, text_hash, class_key, class_id, class_size)`` for every row of ``docs``.
 
@@ -149,8 +181,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
 
     Equal texts are one node from the start.  All nodes of a band's bucket are
     compared with one node of it, the same in every band, and what is still
-    apart then with two more that differ from band to band.  So a bucket with
-    very many nodes costs each of them a few comparisons and is never gathered in one place.
+    apart then with two more that differ from band to band.  This connects most
+    of a large class at the cost of a few comparisons for each node.  Where a
+    bucket still holds several classes, every two nodes of different classes
+    are compared, in blocks that are spread over tasks.
     """
     spark = docs.sparkSession
     path = work_path(spark, "band-keys")
@@ -197,13 +231,54 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
              .join(known.select(F.col("text_hash").alias("u"), F.col("group").alias("gu")), "u", "left")
              .join(known.select(F.col("text_hash").alias("v"), F.col("group").alias("gv")), "v", "left")
              .where("gu is null or gv is null or gu != gv").select("u", "v"))
-    known = groups(links.unionByName(linked(apart)))
+    links = links.unionByName(linked(apart))
+    links = links.unionByName(_remaining_links(members, units, groups(links), similarity))
+    known = groups(links)
 
     grouped = keyed.select("doc_id", "text_hash").join(known, "text_hash", "left").withColumn("group", F.coalesce("group", "text_hash"))
     classes = grouped.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return grouped.join(classes, "group").select("doc_id", "text_hash", F.col("group").alias("class_key"), "class_id", "class_size")
 
 
+def _remaining_links(members: DataFrame, units: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(u, v)`` between nodes that share a bucket but no class yet, enough of them to connect their classes.
+
+    All nodes outside a bucket's largest class ask all its nodes, so a bucket
+    with one large class and a few other nodes costs no more than its size.
+    """
+    spark = members.sparkSession
+    path = work_path(spark, "bucket-classes")
+    sizes = units.select("text_hash", F.length("units").alias("bytes"))
+    (members.join(sizes, "text_hash").join(known, "text_hash", "left")
+     .withColumn("group", F.coalesce("group", "text_hash")).write.parquet(path))
+    classed = spark.read.parquet(path)
+    classes = classed.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("n", "bytes", "group"))
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES)).cast("int")
+
+    # The first comparisons were of all nodes where there are only two.
+    mixed_buckets = (classes.groupBy("key").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), largest.alias("most"))
+                     .where("n > 2 and n > most.n")
+                     .select("key", F.col("most.group").alias("main"), blocks(F.col("n"), F.col("bytes")).alias("all_blocks"),
+                             blocks(F.col("n") - F.col("most.n"), F.col("bytes") - F.col("most.bytes")).alias("asking_blocks")))
+
+    def cells(asks: bool, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("text_hash"), F.col(own)).cast("int")
+        each = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        return (placed.where("rest" if asks else "true")
+                .select("key", "text_hash", "group", "rest", F.lit(asks).alias("asks"), block.alias(own), each.alias(other))
+                .select("key", "text_hash", "group", "rest", "asks", "all_blocks", "asking_blocks"))
+
+    placed = classed.join(mixed_buckets, "key").withColumn("rest", F.col("group") != F.col("main"))
+    compared = cells(False, "all_blocks", "asking_blocks").unionByName(cells(True, "asking_blocks", "all_blocks"))
+    path = work_path(spark, "links")
+    (compared.join(units.select("text_hash", "units"), "text_hash").groupBy("key", "all_blocks", "asking_blocks")
+     .applyInArrow(_links_between_classes(similarity), "u long, v long").distinct().write.parquet(path))
+    return spark.read.parquet(path)
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near-duplicates of every document; a document without any is a class of its own."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

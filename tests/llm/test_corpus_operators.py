@@ -123,6 +123,19 @@ def test_near_duplicate_classes(spark):
     assert classes[50] == classes[51] == 50 and classes[52] == 52 and classes[7] == classes[8] == 7
 
 
+def test_copies_that_are_similar_to_one_original_only(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 100)
+    rng, base = random.Random(3), [f"w{i}" for i in range(300)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 1001):
+        words = base.copy()
+        for k, at in enumerate(rng.sample(range(5, 295), 5)):
+            words[at] = f"new{i}x{k}"
+        rows.append((i, " ".join(words)))
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.class_id, r.class_size) for r in found} == {(0, 1001)}
+
+
 def test_signatures_estimate_weighted_similarity():
     units = np.random.default_rng(0).integers(0, 2**63, 1200).astype(np.uint64)
     owner = np.repeat([0, 1], [1000, 1000])
