@@ -236,6 +236,23 @@ def test_fuzzy_lines_under_a_crowded_key(spark):
     assert kept == set(group.values()) and len(kept) == 40
 
 
+def _similar(spark, lines, hashes):
+    """Links that ``similar_lines`` finds when the lines have the given SimHashes."""
+    table = spark.createDataFrame([(x, h) for x, h in zip(lines, hashes)], "line string, simhash long")
+    occurrences = table.selectExpr("xxhash64(line) line_hash", "length(line) n_chars", "simhash")
+    numbers = {r.h: r.line for r in table.selectExpr("xxhash64(line) h", "line").collect()}
+    return numbers, fuzzy_lines.similar_lines(table.select("line"), occurrences, 0.9, 50).collect()
+
+
+def test_similar_lines_far_from_the_first_under_their_key(spark):
+    # Made-up SimHashes: all share the upper bits, and the last two differ in one bit of each lower block, so they share no other key.
+    lines = [prose(n, 12) for n in range(60)] + [prose(99, 12), prose(99, 12) + "x"]
+    hashes = [random.Random(n).getrandbits(37) for n in range(61)]
+    hashes.append(hashes[-1] ^ (1 | 1 << 12 | 1 << 25))
+    numbers, found = _similar(spark, lines, hashes)
+    assert {frozenset((numbers[r.u], numbers[r.v])) for r in found} == {frozenset(lines[-2:])}
+
+
 def test_simhash_is_the_majority_of_each_bit(spark):
     rows = [(i, i, 0, " ".join(random.Random(i).choices(["some", "few", "made", "up", "words"], k=i % 7 + 1))) for i in range(40)]
     lines = spark.createDataFrame(rows, "doc_id long, text_hash long, line_no int, line string")
