@@ -241,7 +241,7 @@ def _similar(spark, lines, hashes):
     table = spark.createDataFrame([(x, h) for x, h in zip(lines, hashes)], "line string, simhash long")
     occurrences = table.selectExpr("xxhash64(line) line_hash", "length(line) n_chars", "simhash")
     numbers = {r.h: r.line for r in table.selectExpr("xxhash64(line) h", "line").collect()}
-    return numbers, fuzzy_lines.similar_lines(table.select("line"), occurrences, 0.9, 50).collect()
+    return numbers, fuzzy_lines.similar_lines(table.select("line"), occurrences, 0.9).collect()
 
 
 def test_similar_lines_far_from_the_first_under_their_key(spark):
@@ -253,6 +253,15 @@ def test_similar_lines_far_from_the_first_under_their_key(spark):
     assert {frozenset((numbers[r.u], numbers[r.v])) for r in found} == {frozenset(lines[-2:])}
 
 
+def test_long_lines_with_many_edits(spark):
+    # Made-up lines: one of about 1,300 characters with a new word of 60, and one of over two million characters with a changed word.
+    line, huge = prose(5, 300), prose(6, 600_000)
+    assert len(huge) > fuzzy_lines.VERY_LONG
+    rows = [(1, line), (2, f"{line} {'x' * 60}"), (3, huge), (4, huge + "x")]
+    found = fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("n_removed = 1").select("doc_id").collect()} == {2, 4}
+
+
 def test_simhash_is_the_majority_of_each_bit(spark):
     rows = [(i, i, 0, " ".join(random.Random(i).choices(["some", "few", "made", "up", "words"], k=i % 7 + 1))) for i in range(40)]
     lines = spark.createDataFrame(rows, "doc_id long, text_hash long, line_no int, line string")
