@@ -262,6 +262,18 @@ def test_long_lines_with_many_edits(spark):
     assert {r.doc_id for r in found.where("n_removed = 1").select("doc_id").collect()} == {2, 4}
 
 
+def test_line_similar_to_a_settled_one_only(spark):
+    # Made-up lines with one SimHash: one differs from the next in six of 100 characters, so the ends of the chain are not similar.
+    chain = ["".join("b" if i < 6 * n else "a" for i in range(100)) for n in range(12)]
+    lines = chain + [prose(n, 16) for n in range(60)]
+    numbers, found = _similar(spark, lines, [0] * len(lines))
+    group = {x: x for x in chain}
+    for r in found:
+        a, b = group[numbers[r.u]], group[numbers[r.v]]
+        group = {x: a if g == b else g for x, g in group.items()}
+    assert len(set(group.values())) == 1
+
+
 def test_simhash_is_the_majority_of_each_bit(spark):
     rows = [(i, i, 0, " ".join(random.Random(i).choices(["some", "few", "made", "up", "words"], k=i % 7 + 1))) for i in range(40)]
     lines = spark.createDataFrame(rows, "doc_id long, text_hash long, line_no int, line string")
