@@ -115,3 +115,78 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                .select("id", F.coalesce("_g", "id").alias("group_id")))
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "group_id").select("id", "group_id", "group_size")
+
+
+# Steps along links that are planned together before the state is stored.
+HOPS = 3
+
+
+def _without_ends(edges: DataFrame) -> DataFrame:
+    """Links ``(u, v)`` that may lie on a loop: something leads to ``u``, and ``v`` leads on."""
+    for _ in range(HOPS):
+        starts, stops = edges.select(F.col("u").alias("_n")).distinct(), edges.select(F.col("v").alias("_n")).distinct()
+        edges = edges.join(stops, F.col("u") == F.col("_n"), "left_semi").join(starts, F.col("v") == F.col("_n"), "left_semi")
+    return edges
+
+
+def loop_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` of the nodes on loops of directed links ``(u, v)``; ``component`` is its smallest id.
+
+    Nodes that lead to each other form one component.  Links that no loop can use
+    are taken off at both ends first.  Then every node learns the smallest
+    label among the nodes before it and among those after it; nodes of one
+    component learn the same two, so links between nodes that differ are
+    cut.  Labels are drawn anew each time, until no link is cut.  A node that only
+    links to itself is on a loop as well.
+    """
+    plain = _cut(edges.select("u", "v").distinct())
+    own = plain.where("u = v").select(F.col("u").alias("id"))
+    links, count = plain.where("u != v"), None
+    while True:
+        left = _cut(_without_ends(links))
+        links, before, count = left, count, left.count()
+        if count == 0 or count == before:
+            break
+    draw, kept = 0, count
+    while kept:
+        draw += 1
+        label = F.xxhash64(F.lit(draw), "id")
+        state = _cut(links.select(F.col("u").alias("id")).distinct().select("id", label.alias("a"), label.alias("b")))
+        seen = None
+        while True:
+            for _ in range(HOPS):
+                after = links.join(state, F.col("u") == F.col("id")).select(F.col("v").alias("id"), "a", F.lit(None).cast("long").alias("b"))
+                before_ = links.join(state, F.col("v") == F.col("id")).select(F.col("u").alias("id"), F.lit(None).cast("long").alias("a"), "b")
+                state = state.unionByName(after).unionByName(before_).groupBy("id").agg(F.min("a").alias("a"), F.min("b").alias("b"))
+            state = _cut(state)
+            now = state.agg(F.bit_xor(F.xxhash64("id", "a", "b"))).first()
+            if now == seen:
+                break
+            seen = now
+        ends = [state.select(F.col("id").alias(n), F.col("a").alias(f"a_{n}"), F.col("b").alias(f"b_{n}")) for n in "uv"]
+        cut = _cut(links.join(ends[0], "u").join(ends[1], "v").where("a_u = a_v and b_u = b_v").select("u", "v"))
+        now_kept = cut.count()
+        if now_kept == kept:
+            break
+        links, kept = cut, now_kept
+    groups = connected_groups(links.select(F.col("u").alias("id")).distinct(), links)
+    alone = own.join(groups, "id", "left_anti").select("id", F.col("id").alias("component"))
+    return groups.select("id", F.col("group_id").alias("component")).unionByName(alone)
+
+
+def longest_ways(edges: DataFrame) -> DataFrame:
+    """``(id, above, steps)``: every node from which links ``(u, v)`` lead to ``id``, and the longest way.
+
+    The links must be free of loops.  Each round joins the ways found so far to
+    each other, so their reach doubles, and keeps one row for each pair of nodes.
+    """
+    ways = _cut(edges.select(F.col("v").alias("id"), F.col("u").alias("above"), F.lit(1).alias("steps")).distinct())
+    seen = None
+    while True:
+        now = ways.agg(F.count(F.lit(1)), F.sum("steps")).first()
+        if now == seen or not now[0]:
+            return ways
+        seen = now
+        onward = ways.select(F.col("id").alias("above"), F.col("above").alias("top"), F.col("steps").alias("more"))
+        longer = ways.join(onward, "above").select("id", F.col("top").alias("above"), (F.col("steps") + F.col("more")).alias("steps"))
+        ways = _cut(ways.unionByName(longer).groupBy("id", "above").agg(F.max("steps").alias("steps")))
