@@ -134,15 +134,37 @@ def period_rollup(df: DataFrame, ts: str, grain: str, aggs: dict[str, Column],
 SHIFT_UNITS = ["years", "months", "days", "hours", "minutes", "seconds"]
 
 
-def reschedule(df: DataFrame, ts: str, shift: dict[str, int], against: str | None = None,
-               out: str = "due_ts", gap: str = "lag_days", late: str = "late") -> DataFrame:
-    """Add a due date: ``ts`` shifted by calendar units, largest first.
+# Fields of a date that can be set.
+SET_FIELDS = ["year", "month", "day", "hour", "minute", "second"]
+
+
+def with_fields(ts: str, values: dict[str, int]) -> Column:
+    """The timestamp ``ts`` with some fields set; the others stay as they are.
+
+    A day beyond the end of the month runs into the next one: 31 set in April is
+    1 May.  Setting the second also drops its fraction.
+    """
+    unknown = set(values) - set(SET_FIELDS)
+    if unknown:
+        raise ValueError(f"unknown date fields {sorted(unknown)}")
+    part = {f: str(int(values[f])) if f in values else f"{f}(`{ts}`)" for f in SET_FIELDS}
+    fraction = "0" if "second" in values else f"unix_micros(`{ts}`) - unix_micros(date_trunc('second', `{ts}`))"
+    month = f"cast(make_date({part['year']}, {part['month']}, 1) as timestamp)"
+    time = f"timestampadd(SECOND, {part['hour']} * 3600 + {part['minute']} * 60 + {part['second']}, timestampadd(DAY, {part['day']} - 1, {month}))"
+    return F.expr(f"timestampadd(MICROSECOND, {fraction}, {time})")
+
+
+def reschedule(df: DataFrame, ts: str, shift: dict[str, int] | None = None, against: str | None = None,
+               out: str = "due_ts", gap: str = "lag_days", late: str = "late",
+               set_fields: dict[str, int] | None = None) -> DataFrame:
+    """Add a due date: ``ts`` shifted by calendar units, largest first, then with ``set_fields`` set.
 
     Month and year shifts clamp to the end of a shorter month and keep the
-    time of day.  With ``against``, also add the whole days from the due
-    date's base to ``against`` (truncated toward zero) and whether ``against``
-    falls after the due date.
+    time of day; see :func:`with_fields` for set fields.  With ``against``, also add
+    the whole days from the due date's base to ``against`` (truncated toward zero)
+    and whether ``against`` falls after the due date.
     """
+    shift = shift or {}
     unknown = set(shift) - set(SHIFT_UNITS)
     if unknown:
         raise ValueError(f"unknown shift units {sorted(unknown)}")
@@ -151,6 +173,8 @@ def reschedule(df: DataFrame, ts: str, shift: dict[str, int], against: str | Non
         if shift.get(unit):
             due = f"timestampadd({unit[:-1].upper()}, {int(shift[unit])}, {due})"
     res = df.withColumn(out, F.expr(due))
+    if set_fields:
+        res = res.withColumn(out, with_fields(out, set_fields))
     if against is not None:
         res = (res.withColumn(gap, day_gap(against, ts))
                   .withColumn(late, F.col(against) > F.col(out)))

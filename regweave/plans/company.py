@@ -7,6 +7,8 @@ storing a result write it under the session's shared folder first.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from regweave.operators.nest import tagged_union
 from regweave.operators.ranking import top_k
 from regweave.operators.relational import (cross_pairs, label_partitions,
                                           map_partitions, observed_totals, sample_rows)
-from regweave.session import use_utc, work_path
+from regweave.session import shared_dir, use_utc, work_path
+from regweave.sources.storage import files_fingerprint, latest_record, upsert
 from regweave.sources.tables import Tables
 
 SOLE_PROPRIETOR = "个体户"
@@ -34,22 +37,30 @@ def current_companies(company: DataFrame, columns: list[str] | None = None) -> D
     return latest_per_key(company, "id", "updatetime", columns=columns)
 
 
-def company_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the latest increment into the company table, one current row per id.
+def _newest(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """One row per id of both tables, the latest; at equal times a row of ``changes`` wins."""
+    rows = changes.withColumn("_new", F.lit(1))
+    if stored is not None:
+        rows = stored.withColumn("_new", F.lit(0)).unionByName(rows)
+    return latest_per_key(rows, "id", "updatetime", prefer=[F.col("_new").desc()]).drop("_new")
+
+
+def company_latest_snapshot(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the latest increment into the stored company snapshot, one current row per id.
 
-    On equal ``updatetime`` an increment row wins over a stored row.  The merged
-    snapshot is stored (overwritten as a whole, as the upsert of every id) and
-    read back, so downstream jobs read the stored table rather than recomputing.
+    A new snapshot starts from the company table; later calls only rewrite the
+    parts of the table that hold changed companies.  On equal ``updatetime`` an
+    increment row wins over a stored row.  ``store`` is the snapshot's folder; by
+    default it lies in the shared folder, one for each state of the company table.
     """
     t = Tables(spark, tables_dir)
-    company, inc = t["company"], t["company_increment"]
-    cols = company.columns
-    cand = (company.withColumn("_inc", F.lit(0))
-            .unionByName(inc.select(*cols).withColumn("_inc", F.lit(1))))
-    merged = latest_per_key(cand, "id", "updatetime", prefer=[F.col("_inc").desc()]).select(*cols)
-    path = work_path(spark, "company_snapshot")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if store is None:
+        state = f"{t.folder} {files_fingerprint(spark, t.files(['company']))}"
+        store = f"{shared_dir(spark)}/company-snapshot-{hashlib.md5(state.encode()).hexdigest()[:12]}"
+    company, changes = t["company"], t["company_increment"].select(*t["company"].columns)
+    if latest_record(spark, f"{store}/versions")["number"] == 0:
+        return upsert(company, store, lambda _, rows: _newest(rows, changes))
+    return upsert(changes.where("id is not null"), store, _newest)
 
 
 def industry_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,9 +44,10 @@ from regweave.operators.lookup import code_dictionary, decode_codes
 from regweave.operators.nest import (attach_branches, attach_first, attach_lists, attach_many,
                                      collect_children, nest_hierarchy, sorted_list)
 from regweave.operators.relational import left_enrich, polymorphic_join
-from regweave.session import shared_dir, use_utc
-from regweave.sources.storage import completed_at, default_run_date, files_fingerprint, path_exists, stage_path
-from regweave.sources.tables import Tables
+from regweave.session import shared_dir, stored, use_utc
+from regweave.sources.jdbc import jdbc_scan, jdbc_sink
+from regweave.sources.storage import completed, default_run_date, files_fingerprint, latest_record, publish_record, stage_path
+from regweave.sources.tables import Tables, open_tables
 from regweave.sources.text import keyed_text_sink, parse_keyed_lines
 
 SOLE_PROPRIETOR = "个体户"
@@ -213,15 +215,15 @@ INPUT_TABLES = ["company", "company_increment", "company_category", "company_sta
 
 
 class RegistrySources:
-    """The registry tables of one folder, the root companies and the cut of child tables.
+    """The registry tables of a folder or database, the root companies and the cut of child tables.
 
     ``roots`` are the companies that get a document.  With ``cut`` every child
     table is reduced to rows of root companies (a semi join) before grouping.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, roots: DataFrame, cut: bool):
+    def __init__(self, spark: SparkSession, tables_dir: str | Tables, roots: DataFrame, cut: bool):
         self.spark = spark
-        self.t = Tables(spark, tables_dir)
+        self.t = open_tables(spark, tables_dir)
         self.roots = roots
         self.cut = cut
         self._root_ids = roots.select(F.col("id").alias("_root_id"))
@@ -484,64 +486,65 @@ def stage_key(stage: str) -> str:
 
 
 class RegistryBuild:
-    """The dated, resumable incremental build over the changed companies."""
+    """The dated, resumable incremental build over the changed companies.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, base: str,
+    Every stage that is built gets a folder of its own, and a record of the date
+    says which folders make up the latest run.  Nothing stored is changed later,
+    so results stay readable whatever runs after them or at the same time.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str | Tables, base: str,
                  run_date: dt.date | None = None, load_ms: int | None = None):
         use_utc(spark)
         self.spark = spark
         self.base = base
         self.run_date = run_date or default_run_date(spark)
-        t = Tables(spark, tables_dir)
-        self.src = RegistrySources(spark, tables_dir, incremental_roots(t), cut=True)
-        tables = [f"{t.folder}/{name}.parquet" for name in INPUT_TABLES]
-        self.inputs = [path for path in tables if path_exists(spark, path)]
+        t = open_tables(spark, tables_dir)
+        self.src = RegistrySources(spark, t, incremental_roots(t), cut=True)
         self.load_ms = load_ms if load_ms is not None else int(time.time() * 1000)
+        self.records = stage_path(base, self.run_date, "runs")
+        self.paths: dict[str, str] = latest_record(spark, self.records).get("paths", {})
 
     def path(self, stage: str) -> str:
-        return stage_path(self.base, self.run_date, stage)
+        """Where the latest run of the date stored ``stage``."""
+        return self.paths[stage]
 
     def read(self, stage: str, schema: StructType) -> DataFrame:
         """A completed stage's documents parsed back from its text lines."""
         lines = parse_keyed_lines(self.spark.read.text(self.path(stage)))
         return lines.select(parse(F.col("json"), schema).alias("d")).select("d.*")
 
-    def write(self, stage: str, docs: DataFrame) -> None:
+    def write(self, stage: str, docs: DataFrame, inputs: str) -> None:
+        """Store a stage in a new folder and record it as part of this run."""
         doc = render(F.struct(*docs.columns))
         stamp = F.lit(self.load_ms) if stage == "distinct" else None
-        keyed_text_sink(docs, self.path(stage), F.col(stage_key(stage)), doc, stamp=stamp)
-
-    def _stages_done(self) -> int:
-        """How many leading stages the unfinished run of this date has stored; 0 starts a new run.
-
-        The folder ``run`` records the input files a run started from, and a
-        stage belongs to that run when it was completed after the record.  A
-        finished run, or one whose inputs have changed since, is not resumed.
-        """
-        record = self.path("run")
-        inputs = files_fingerprint(self.spark, self.inputs)
-        started = completed_at(self.spark, record)
-        if started is not None and self.spark.read.text(record).first()[0] == inputs:
-            done = 0
-            while done < len(STAGES) and (completed_at(self.spark, self.path(STAGES[done])) or 0) > started:
-                done += 1
-            if done < len(STAGES):
-                return done
-        self.spark.range(1).select(F.lit(inputs).alias("value")).write.mode("overwrite").text(record)
-        return 0
+        path = stage_path(self.base, self.run_date, f"{stage}-{uuid.uuid4().hex[:12]}")
+        keyed_text_sink(docs, path, F.col(stage_key(stage)), doc, stamp=stamp)
+        self.paths[stage] = path
+        while True:
+            number = latest_record(self.spark, self.records)["number"] + 1
+            try:
+                return publish_record(self.spark, self.records, {"number": number, "inputs": inputs, "paths": self.paths})
+            except FileExistsError:  # another run of this date was faster; both stay
+                continue
 
     def run(self, upto: str = "distinct") -> DataFrame:
         """Run the stages up to ``upto``, or resume them; return that stage's documents.
 
         Each stage's plan starts from the previous stage's stored lines, so
-        plans stay shallow.  An unfinished run goes on at its first missing
-        stage, and all later ones are built again.
+        plans stay shallow.  An unfinished run over the same input files goes on at
+        its first missing stage, and all later ones are built again.
         """
-        docs, done = None, self._stages_done()
+        inputs = files_fingerprint(self.spark, self.src.t.files(INPUT_TABLES))
+        record = latest_record(self.spark, self.records)
+        paths = record.get("paths", {}) if record.get("inputs") == inputs else {}
+        done = next((i for i, stage in enumerate(STAGES) if stage not in paths or not completed(self.spark, paths[stage])), 0)
+        self.paths = {stage: paths[stage] for stage in STAGES[:done]}
+        docs = None
         for number, stage in enumerate(STAGES[: STAGES.index(upto) + 1]):
             built = build_stage(self.src, stage, docs)
             if number >= done:
-                self.write(stage, built)
+                self.write(stage, built, inputs)
             docs = self.read(stage, built.schema)
         return docs
 
@@ -556,10 +559,10 @@ class RegistryBuild:
 
 # ---------------------------------------------------------------- jobs
 
-def _incremental(spark: SparkSession, tables_dir: str, base: str | None,
+def _incremental(spark: SparkSession, tables_dir: str | Tables, base: str | None,
                  run_date: dt.date | None) -> RegistryBuild:
     """The build under ``base``; by default under a folder of the shared folder that is the same for the same tables."""
-    name = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    name = hashlib.md5(open_tables(spark, tables_dir).folder.encode()).hexdigest()[:12]
     return RegistryBuild(spark, tables_dir, base or f"{shared_dir(spark)}/registry-{name}", run_date)
 
 
@@ -640,30 +643,74 @@ def registry_distinct(spark: SparkSession, tables_dir: str, base: str | None = N
     return registry_incremental(spark, tables_dir, base, run_date)
 
 
-def full_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _rendered(docs: DataFrame) -> DataFrame:
+    return docs.select("id", F.col("nameKey").alias("name"), render(F.struct(*docs.columns)).alias("json"))
+
+
+def _full_documents(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    use_utc(spark)
+    t = open_tables(spark, tables_dir)
+    return _rendered(documents_plan(RegistrySources(spark, t, full_roots(t), cut=False), "final"))
+
+
+def full_documents(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Every non-sole-proprietor company's document as ``(name, json)`` in one lazy plan.
 
     ``name`` is the name key; several companies may share it (no name dedup).
     """
-    use_utc(spark)
-    t = Tables(spark, tables_dir)
-    src = RegistrySources(spark, tables_dir, full_roots(t), cut=False)
-    docs = documents_plan(src, "final")
-    return docs.select(F.col("nameKey").alias("name"), render(F.struct(*docs.columns)).alias("json"))
+    return _full_documents(spark, tables_dir).drop("id")
+
+
+def named_documents(tables: Tables) -> DataFrame:
+    """``(id, name, json)``: one document per name key of the companies in ``tables``, one row each."""
+    use_utc(tables.spark)
+    src = RegistrySources(tables.spark, tables, tables["company"], cut=False)
+    return _rendered(distinct_by_name(documents_plan(src, "final")))
 
 
 # In-process database used when no connection is supplied (embedded, no server).
 DEFAULT_DOCUMENT_DB = "jdbc:derby:memory:regweave_documents;create=true"
 
 
-def registry_full(spark: SparkSession, tables_dir: str, url: str | None = None,
+def _through_database(documents: DataFrame, url: str | None, table: str, jdbc_options: dict) -> DataFrame:
+    """Replace the contents of a database table by ``(name, json)`` and read it back."""
+    target = url or DEFAULT_DOCUMENT_DB
+    jdbc_sink(documents.select("name", "json"), target, table, mode="overwrite", **jdbc_options)
+    back = jdbc_scan(documents.sparkSession, target, table, **jdbc_options)
+    return back.select(*[F.col(c).alias(c.lower()) for c in back.columns])
+
+
+def registry_full(spark: SparkSession, tables_dir: str | Tables, url: str | None = None,
                   table: str = "registry_documents", **jdbc_options) -> DataFrame:
     """Build all documents and replace the contents of a database table with them.
 
     Returns the table as read back from the database.
     """
-    from regweave.sources.jdbc import jdbc_scan, jdbc_sink
-    target = url or DEFAULT_DOCUMENT_DB
-    jdbc_sink(full_documents(spark, tables_dir), target, table, mode="overwrite", **jdbc_options)
-    back = jdbc_scan(spark, target, table, **jdbc_options)
-    return back.select(*[F.col(c).alias(c.lower()) for c in back.columns])
+    return _through_database(full_documents(spark, tables_dir), url, table, jdbc_options)
+
+
+# Lists of a document that the round trip counts the elements of.
+COUNTED_LISTS = ["comChanInfoList", "staffListAll", "investorListAll", "branchList", "equityList", "annualReportList"]
+
+
+def compare_stored(built: DataFrame, found: DataFrame) -> DataFrame:
+    """Whether each document of ``built`` ``(id, name, json)`` is in ``found`` ``(name, json)`` unchanged.
+
+    Companies may share a name, so stored rows are known by the id in their
+    document.  Returns ``(id, name, json, elements, same)`` with the stored values, null
+    for a row that is missing or whose id can't be read.
+    """
+    lists = F.from_json("json", ", ".join(f"{name} array<string>" for name in COUNTED_LISTS))
+    elements = sum((F.coalesce(F.array_size(lists[name]), F.lit(0)) for name in COUNTED_LISTS), F.lit(0)).cast("long")
+    stored_id = F.get_json_object("json", "$.id").try_cast("long")
+    rows = found.groupBy(stored_id.alias("id")).agg(F.min(F.struct("name", "json")).alias("row")).select("id", "row.*")
+    wanted = built.select("id", F.col("name").alias("_name"), F.col("json").alias("_json"))
+    same = F.coalesce((F.col("name") == F.col("_name")) & (F.col("json") == F.col("_json")), F.lit(False))
+    return wanted.join(rows, "id", "left").select("id", "name", "json", elements.alias("elements"), same.alias("same"))
+
+
+def registry_full_roundtrip(spark: SparkSession, tables_dir: str | Tables, url: str | None = None,
+                            table: str = "registry_roundtrip", **jdbc_options) -> DataFrame:
+    """Write the full build to a database table, read it back and compare every document, character for character."""
+    built = stored(_full_documents(spark, tables_dir), "documents")
+    return compare_stored(built, _through_database(built, url, table, jdbc_options))
