@@ -76,12 +76,6 @@ def day_gap(later: str, earlier: str) -> Column:
     return F.expr(f"(unix_millis(`{later}`) - unix_millis(`{earlier}`)) div 86400000")
 
 
-def month_start(ts: Column | str) -> Column:
-    """First instant of the calendar month of a timestamp (start of a half-open period)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("month", c)
-
-
 def shard_suffix(ts: Column | str, interval: int) -> Column:
     """Shard name of a timestamp's UTC date for an interval of 1, 7 or 30 days, else ''.
 
@@ -184,13 +178,13 @@ def reschedule(df: DataFrame, ts: str, shift: dict[str, int] | None = None, agai
 def period_shards(df: DataFrame, ts: str, interval: int, path: str) -> DataFrame:
     """Write ``df`` into one folder per shard of ``interval`` (1, 7 or 30 days) and read it back.
 
-    Each task writes its own rows to the folders of their shards, so no shard
-    is funnelled through one task; other intervals give a single shard ``""``.
+    Rows are dealt by shard in parts of similar size, so a small shard gets one
+    file and a large one as many as it needs; other intervals give a single shard ``""``.
     """
     name = f"shard_{interval}"
     sharded = df if name in df.columns else df.withColumn(name, shard_suffix(ts, interval))
     if interval in (1, 7, 30):
-        sharded.write.mode("overwrite").partitionBy(name).parquet(path)
+        sharded.hint("rebalance", name).write.mode("overwrite").partitionBy(name).parquet(path)
     else:
         sharded.write.mode("overwrite").parquet(path)
     stored = df.sparkSession.read.parquet(path)

@@ -22,13 +22,6 @@ def parse(text: Column | str, schema: StructType) -> Column:
     return F.from_json(c, schema, JSON_OPTIONS)
 
 
-def to_documents(df: DataFrame, key: Column, key_name: str = "name",
-                 doc_name: str = "json", fields: list[str] | None = None) -> DataFrame:
-    """``(key, json)`` rows: the key column and the JSON of the chosen (default all) columns."""
-    cols = fields or df.columns
-    return df.select(key.alias(key_name), render(F.struct(*cols)).alias(doc_name))
-
-
 def patch_documents(df: DataFrame, col: str, schema: StructType, updates: dict[str, Column],
                     out: str | None = None) -> DataFrame:
     """Parse JSON documents, add or overwrite fields, and render them again.

@@ -36,13 +36,9 @@ def collect_children(child: DataFrame, fk: str, element: Column, sort_keys: list
             .agg(sorted_list(element, sort_keys).alias(name)))
 
 
-def attach_lists(parent: DataFrame, key: str, lists: DataFrame, fk: str, name: str,
-                 required: bool = False) -> DataFrame:
-    """Join pre-aggregated lists to parents; childless parents get ``[]`` unless ``required``."""
-    joined = parent.join(lists.withColumnRenamed(fk, "_fk"),
-                         F.col(key) == F.col("_fk"), "inner" if required else "left").drop("_fk")
-    if required:
-        return joined
+def attach_lists(parent: DataFrame, key: str, lists: DataFrame, fk: str, name: str) -> DataFrame:
+    """Join pre-aggregated lists to parents; childless parents get ``[]``."""
+    joined = parent.join(lists.withColumnRenamed(fk, "_fk"), F.col(key) == F.col("_fk"), "left").drop("_fk")
     empty = F.array().cast(lists.schema[name].dataType)
     return joined.withColumn(name, F.coalesce(F.col(name), empty))
 
@@ -53,19 +49,6 @@ def attach_children(parent: DataFrame, child: DataFrame, key: str, fk: str,
     return attach_lists(parent, key, collect_children(child, fk, element, sort_keys, name), fk, name)
 
 
-def attach_required_children(parent: DataFrame, child: DataFrame, key: str, fk: str,
-                             element: Column, sort_keys: list, name: str) -> DataFrame:
-    """As :func:`attach_children`, but parents without children are dropped."""
-    return attach_lists(parent, key, collect_children(child, fk, element, sort_keys, name),
-                        fk, name, required=True)
-
-
-def prune_orphans(child: DataFrame, parent: DataFrame, fk: str, key: str) -> DataFrame:
-    """Child rows whose foreign key matches a parent key (a semi join; rows are not multiplied)."""
-    keys = parent.select(F.col(key).alias("_pk")).where(F.col("_pk").isNotNull())
-    return child.join(keys, F.col(fk) == F.col("_pk"), "left_semi")
-
-
 def attach_first(parent: DataFrame, child: DataFrame, key: str, fk: str, column: str,
                  out: str) -> DataFrame:
     """Attach one scalar from a child table without fan-out: the smallest non-null value."""

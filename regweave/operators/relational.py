@@ -10,38 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def project_rename(df: DataFrame, mapping: dict[str, str],
-                   constants: dict[str, object] | None = None) -> DataFrame:
-    """Pick and rename columns (``{source: target}``) and add constant columns."""
-    cols = [F.col(src).alias(dst) for src, dst in mapping.items()]
-    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
-    return df.select(*cols)
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Rows satisfying a predicate; a null predicate drops the row, as in SQL."""
-    return df.where(predicate)
-
-
-def drop_blank_keys(df: DataFrame, key: str, blanks: tuple[str, ...] = ("",)) -> DataFrame:
-    """Drop rows whose key is null or, as text, exactly one of ``blanks`` (nothing is trimmed)."""
-    k = F.col(key)
-    return df.where(k.isNotNull() & ~k.cast("string").isin(*blanks))
-
-
 def sample_rows(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """Keep about ``fraction`` of the rows, the same ones however the rows lie in files and partitions.
 
     A row stays when a seeded hash of its values and of its number among
     identical rows falls under the fraction, so copies are drawn independently.
-    Identical rows are counted map-side before the shuffle.
+    Only hashes of all rows are shuffled; whole rows are only where theirs repeats.
     """
-    copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in df.columns]
+
+    def drawn(copy: Column | int) -> Column:
+        # xxhash64 is uniform over signed 64-bit values; map it to [0, 1).
+        h = F.xxhash64(F.lit(seed), copy if isinstance(copy, Column) else F.lit(copy).cast("long"), *values)
+        return (h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64) < F.lit(fraction)
+
+    hashed = df.withColumn("_row", F.xxhash64(*values))
+    repeated = hashed.groupBy("_row").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_row")
+    single = hashed.where(drawn(1)).join(repeated, "_row", "left_anti")
+    copies = (hashed.join(repeated, "_row", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
               .select(*df.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy")))
-    h = F.xxhash64(F.lit(seed), "_copy", *[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in df.columns])
-    # xxhash64 is uniform over signed 64-bit values; map it to [0, 1).
-    u = (h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    return copies.where(u < F.lit(fraction)).select(*df.columns)
+    return single.select(*df.columns).unionByName(copies.where(drawn(F.col("_copy"))).select(*df.columns))
 
 
 def label_partitions(df: DataFrame, col: str, out: str = "label") -> DataFrame:
@@ -50,19 +38,6 @@ def label_partitions(df: DataFrame, col: str, out: str = "label") -> DataFrame:
                                        (F.spark_partition_id() + 1).cast("string")))
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Bag union by column name; duplicates are kept."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def intersect_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Set intersection: rows present on both sides, each once."""
-    return left.intersect(right)
-
-
 def left_enrich(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 columns: dict[str, Column]) -> DataFrame:
     """Add dimension attributes to each fact row by a left join on one key.

@@ -342,16 +342,20 @@ def partition_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_partitions(human, "name").select("id", "label")
 
 
-def partition_score_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def partition_score_lookup(spark: SparkSession, tables_dir: str, max_chars: int = 10_000_000) -> DataFrame:
     """Industry label per category row, looked up by user code that loads the
     dictionary once per partition.
 
-    The dictionary travels to the executors as a broadcast variable (it
-    does not grow with the data); each partition builds its lookup map once and then maps
-    every Arrow batch of its rows.
+    The dictionary travels to the executors as a broadcast variable; each partition builds its
+    lookup map once and then maps every Arrow batch of its rows.  A dictionary of more than
+    ``max_chars`` characters is joined instead, with the same result.
     """
     t = Tables(spark, tables_dir)
     dictionary = code_dictionary(t["lookup_codes"], "industry")
+    size = dictionary.agg(F.sum(F.length("code") + F.coalesce(F.length("label"), F.lit(0)))).first()[0] or 0
+    if size > max_chars:
+        labels = dictionary.select(F.col("code").alias("category_code"), "label")
+        return t["company_category"].select("company_id", "category_code").join(labels, "category_code", "left").select("company_id", "category_code", "label")
     pairs = {r["code"]: r["label"] for r in dictionary.collect()}
     shipped = spark.sparkContext.broadcast(pairs)
 

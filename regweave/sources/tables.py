@@ -26,7 +26,7 @@ class Tables:
         return path_exists(self.spark, f"{self.folder}/{name}.parquet")
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return file_scan(self.spark, f"{self.folder}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -58,7 +58,7 @@ class CatalogTables(Tables):
         return self.spark.catalog.tableExists(f"{self.folder}.{name}")
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.folder}.{name}")
+        return catalog_scan(self.spark, self.folder, name)
 
     def files(self, names: list[str]) -> list[str]:
         return sorted({file.rsplit("/", 1)[0] for name in names if self._has(name) for file in self[name].inputFiles()})

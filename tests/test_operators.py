@@ -1,9 +1,17 @@
 """Join and nesting operators on small hand-made tables, odd rows included."""
 
+import json
+import uuid
+from collections import Counter
+
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from regweave.operators.nest import attach_branches, attach_many, collect_children, nest_hierarchy
-from regweave.operators.relational import cross_pairs, left_enrich, polymorphic_join
+from regweave.functions.documents import patch_documents
+from regweave.operators.nest import attach_branches, attach_many, collect_children, nest_hierarchy, tagged_union
+from regweave.operators.relational import cross_pairs, left_enrich, polymorphic_join, sample_rows
+from regweave.plans.company import partition_score_lookup
+from regweave.sources.jdbc import jdbc_scan, jdbc_sink
 
 
 def test_left_enrich_keeps_every_fact(spark):
@@ -61,3 +69,41 @@ def test_nest_hierarchy_two_levels(spark):
 def test_cross_pairs(spark):
     left = spark.range(3).withColumnRenamed("id", "a")
     assert cross_pairs(left, spark.range(4).withColumnRenamed("id", "b")).count() == 12
+
+
+def test_samples_keep_copies_apart_and_ignore_partitions(spark):
+    rows = spark.createDataFrame([(i, None) for i in range(2000)] + [(5000, "copy")] * 1000, "id long, v string")
+    first = sorted(map(str, sample_rows(rows, 0.3, 7).collect()))
+    assert first == sorted(map(str, sample_rows(rows.repartition(5), 0.3, 7).collect()))
+    copies = sum("copy" in r for r in first)
+    assert 200 < copies < 400 and 500 < len(first) - copies < 700
+    assert sample_rows(rows, 0.0).count() == 0 and sample_rows(rows, 1.0).count() == 3000
+
+
+def test_split_database_read_returns_every_row_once(spark):
+    url = f"jdbc:derby:memory:split_{uuid.uuid4().hex[:8]};create=true"
+    rows = [(i * i, f"name {i}") for i in range(50)] + [(None, "no id"), (-7, None)]
+    jdbc_sink(spark.createDataFrame(rows, "id long, name string"), url, "t")
+    got = jdbc_scan(spark, url, "t", partition_column="id", num_partitions=4)
+    assert got.rdd.getNumPartitions() == 4
+    assert Counter(map(tuple, got.collect())) == Counter(rows)
+
+
+def test_tagged_union_fills_one_struct(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k long, v string")
+    b = spark.createDataFrame([(2, 5)], "k long, n long")
+    got = tagged_union({"a": a, "b": b}, "k", {"a": "left", "b": "right"}).collect()
+    assert Counter((r.k, r.tablename, r.left and tuple(r.left), r.right and tuple(r.right)) for r in got) == Counter(
+        {(1, "a", ("x",), None): 2, (2, "b", None, (5,)): 1})
+
+
+def test_patched_documents_keep_other_fields(spark):
+    docs = spark.createDataFrame([(1, '{"id":1,"name":"甲","n":null}')], "k long, json string")
+    schema = StructType.fromDDL("id long, name string, n long")
+    got = patch_documents(docs, "json", schema, {"name": F.upper(F.lit("b")), "copy": F.col("doc.id")}).first()
+    assert json.loads(got.json) == {"id": 1, "name": "B", "copy": 1}
+
+
+def test_large_dictionaries_are_joined(spark, odd):
+    sent, joined = (partition_score_lookup(spark, odd, max_chars=n) for n in (10**7, 0))
+    assert Counter(map(tuple, sent.collect())) == Counter(map(tuple, joined.collect()))
