@@ -28,9 +28,14 @@ SAMPLE = 14  # steps that make up a key
 BLANK = 32
 
 
-def repetitions(recall: float, differing: float = 0.08) -> int:
-    """Samples needed so that walks with this share of differing steps have an equal one with chance ``recall``."""
-    return ceil(log(1 - recall) / log(1 - (1 - differing) ** SAMPLE))
+def repetitions(recall: float, similarity: float) -> int:
+    """Samples needed so that the walks of two strings of this ``similarity`` have an equal one with chance ``recall``.
+
+    Walks fall into step again after an edit, so the share of steps that differ
+    is about three quarters of the share of edits.
+    """
+    differing = 0.75 * (1 - similarity)
+    return max(1, ceil(log(1 - recall) / log(1 - (1 - differing) ** SAMPLE))) if differing else 1
 
 
 def plain(column: pa.Array) -> Iterator[tuple[int, int, Texts]]:
@@ -49,10 +54,10 @@ def plain(column: pa.Array) -> Iterator[tuple[int, int, Texts]]:
 class Walks:
     """Random walks and the samples of their steps, the same in every process."""
 
-    def __init__(self, recall: float):
+    def __init__(self, recall: float, similarity: float):
         rng = np.random.default_rng(7)
         self.moves = rng.integers(0, 2, (STEPS, 256)).astype(np.int32)
-        self.samples = [set(rng.choice(STEPS, SAMPLE, replace=False).tolist()) for _ in range(repetitions(recall))]
+        self.samples = [set(rng.choice(STEPS, SAMPLE, replace=False).tolist()) for _ in range(repetitions(recall, similarity))]
 
     def keys(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A key for each sample (rows) and each start (columns); ``data`` goes on for ``STEPS`` after the last start."""
@@ -152,8 +157,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, similarity: fl
     An item counts as held when the edit distance between it and a part of the
     text is at most ``1 - similarity`` of its length, both without case,
     punctuation and spacing.  ``recall`` is the chance to notice the walk from
-    one word of the item; each of its words gives another chance, so an item of
-    ten words or more is hardly ever missed.  Items of fewer than
+    one word of an item with as many edits as allowed; each of its words gives
+    another chance, so few items of ten words or more are missed even then.  Items of fewer than
     five words, and null or empty texts, match nothing.  Equal rows of ``docs``
     give equal result rows.
 
@@ -173,7 +178,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, similarity: fl
 
 def _search(rows: list[tuple[int, str]], similarity: float, recall: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = Block(rows, Walks(recall))
+        block = Block(rows, Walks(recall, similarity))
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for first, _, texts in plain(batch.column("text")):

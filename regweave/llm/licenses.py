@@ -66,6 +66,7 @@ def license_notices(docs: DataFrame, templates: DataFrame, similarity: float = 0
 
     Returns ``(doc_id, line, license, dice, passage)`` with the best template of each
     passage, ties to the first licence name.  Null and empty texts have no notices.
+    Repeated rows get a result each.
     """
     known = (_with_pairs(templates.select("license", "text"), "text")
              .select("license", F.size("pairs").alias("template_size"), F.xxhash64("pairs").alias("template"),
@@ -84,12 +85,15 @@ def license_notices(docs: DataFrame, templates: DataFrame, similarity: float = 0
     shared = (passages.select("doc_id", "line", "passage", "size", F.explode("pairs").alias("pair"))
               .join(known, "pair")
               .where((F.col("size") >= F.col("template_size") * reach) & (F.col("size") <= F.col("template_size") / reach)))
-    matches = (shared.groupBy("doc_id", "line", "passage", "license", "template", "template_size", "size").count()
+    # Repeated rows have each pair several times, and get as many results.
+    passage = ["doc_id", "line", "passage", "license", "template", "template_size", "size"]
+    matches = (shared.groupBy(*passage, "pair").agg(F.count(F.lit(1)).alias("rows"))
+               .groupBy(*passage).agg(F.count(F.lit(1)).alias("count"), F.max("rows").alias("rows"))
                .withColumn("dice", 2 * F.col("count") / (F.col("size") + F.col("template_size")))
                .where(F.col("dice") >= similarity))
     return (matches.groupBy("doc_id", "line", "passage")
-            .agg(F.max("dice").alias("dice"), F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"))
-            .select("doc_id", "line", "license", "dice", "passage"))
+            .agg(F.max("dice").alias("dice"), F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"), F.max("rows").alias("rows"))
+            .select("doc_id", "line", "license", "dice", "passage", F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("_row")).drop("_row"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
