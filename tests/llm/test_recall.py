@@ -5,7 +5,7 @@ import string
 
 import pytest
 
-from regweave.llm import licenses
+from regweave.llm import fuzzy_lines, licenses
 from regweave.llm.contamination import contaminated_documents
 
 
@@ -54,3 +54,28 @@ def test_dice_equals_brute_force(spark):
             want[i] = round(best, 9)
     found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(templates, "license string, text string"))
     assert {r.doc_id: round(r.dice, 9) for r in found.collect()} == want
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_long_lines_are_linked_within_the_allowed_edits_only(spark):
+    # Made-up lines around 600 characters with changes in many places; 0.9 allows about 60 edits.
+    chance = random.Random(11)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))) for _ in range(60)]
+    pairs = []
+    for i in range(60):
+        line = [chance.choice(words) for _ in range(105)]
+        other = [chance.choice(words) if chance.random() < i / 250 else w for w in line]
+        pairs.append((2 * i, 2 * i + 1, " ".join(line), " ".join(other)))
+    links = spark.createDataFrame([(u, v) for u, v, _, _ in pairs], "u long, v long")
+    texts = spark.createDataFrame([(n, t) for u, v, a, b in pairs for n, t in ((u, a), (v, b))], "line_hash long, line string")
+    found = {r.u for r in fuzzy_lines._similar_texts(links, texts, 0.9).collect()}
+    near = {u for u, _, a, b in pairs if edit_distance(a, b) <= 0.1 * max(len(a), len(b)) and min(len(a), len(b)) > fuzzy_lines.LONG}
+    assert found <= near and len(found) >= 0.9 * len(near) and 10 < len(near) < 55
