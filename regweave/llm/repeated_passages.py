@@ -66,9 +66,9 @@ def _find_contexts(length: int):
         for batch in batches:
             for first, last, texts in text_slices(batch.column("text")):
                 text, low, high, anchor, context = contexts(texts, length)
-                rows = batch.slice(first, last - first).take(pa.array(text))
+                keys = batch.column("key").slice(first, last - first).take(pa.array(text))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("key"), pa.array(low, pa.int32()), pa.array(high, pa.int32()), pa.array(anchor), pa.array(context)],
+                    [keys, pa.array(low, pa.int32()), pa.array(high, pa.int32()), pa.array(anchor), pa.array(context)],
                     ["key", "low", "high", "anchor", "context"])
     return find
 
