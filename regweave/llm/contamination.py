@@ -56,21 +56,23 @@ class Walks:
 
     def __init__(self, recall: float, similarity: float):
         rng = np.random.default_rng(7)
-        self.moves = rng.integers(0, 2, (STEPS, 256)).astype(np.int32)
+        self.moves = rng.integers(0, 2, (STEPS, 256))
+        self.values = rng.integers(0, 2**64, (STEPS, 256), np.uint64)  # a key adds up those of its steps
         self.samples = [set(rng.choice(STEPS, SAMPLE, replace=False).tolist()) for _ in range(repetitions(recall, similarity))]
 
     def keys(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A key for each sample (rows) and each start (columns); ``data`` goes on for ``STEPS`` after the last start."""
         keys = np.zeros((len(self.samples), len(starts)), np.uint64)
         for a in range(0, len(starts), 1 << 15):  # so that a run of starts stays in the processor's cache
-            at = starts[a:a + (1 << 15)].astype(np.int32)
+            at = starts[a:a + (1 << 15)].copy()
             part = keys[:, a:a + (1 << 15)]
             for step in range(STEPS):
-                char = data[at]
+                char = data.take(at).astype(np.int64)
+                value = self.values[step].take(char)
                 for k, sample in enumerate(self.samples):
                     if step in sample:
-                        part[k] = part[k] * np.uint64(0x100000001B3) + char
-                at += self.moves[step][char]
+                        part[k] += value
+                at += self.moves[step].take(char)
         return mixed(keys + np.arange(1, len(keys) + 1, dtype=np.uint64)[:, None])
 
 
