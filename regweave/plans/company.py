@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regweave.functions import text as T
@@ -63,14 +63,18 @@ def company_latest_snapshot(spark: SparkSession, tables_dir: str, store: str | N
     return upsert(changes.where("id is not null"), store, _newest)
 
 
-def industry_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Companies per industry, by each company's smallest category code."""
-    t = Tables(spark, tables_dir)
+def company_codes(t: Tables) -> DataFrame:
+    """``(id, code)``: every company with its smallest category code, null without one."""
     ids = t["company"].where(F.col("id").isNotNull()).select("id").distinct()
     codes = (t["company_category"].where(F.col("category_code").isNotNull())
              .groupBy("company_id").agg(F.min("category_code").alias("code")))
-    per_company = ids.join(codes, ids.id == codes.company_id, "left").select("id", "code")
-    per_company = decode_industry(per_company, "code", t["lookup_codes"])
+    return ids.join(codes, ids.id == codes.company_id, "left").select("id", "code")
+
+
+def industry_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies per industry, by each company's smallest category code."""
+    t = Tables(spark, tables_dir)
+    per_company = decode_industry(company_codes(t), "code", t["lookup_codes"])
     return per_company.groupBy("industry").agg(F.count(F.lit(1)).alias("companies"))
 
 
@@ -251,6 +255,12 @@ def patch_company_documents(docs: DataFrame, company_schema) -> DataFrame:
     return out.select("id", "json")
 
 
+def report_year() -> Column:
+    """The year of an annual report, null when ``report_year`` does not begin with four digits."""
+    year = F.substring("report_year", 1, 4)
+    return F.when(year.rlike(r"^\d{4}$"), year.cast("int"))
+
+
 def report_financials_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact amounts of four money fields of each annual report, and its year."""
     t = Tables(spark, tables_dir)
@@ -259,9 +269,7 @@ def report_financials_normalize(spark: SparkSession, tables_dir: str) -> DataFra
     df = t["annual_report"].select("id", "company_id", "report_year", *fields)
     for f in fields:
         df = normalize_amounts(df, f, units, prefix=f"{f}_")
-    year = F.when(F.substring("report_year", 1, 4).rlike(r"^\d{4}$"),
-                  F.substring("report_year", 1, 4).cast("int"))
-    return df.select("id", "company_id", year.alias("year"),
+    return df.select("id", "company_id", report_year().alias("year"),
                      *[F.when(F.col(f"{f}_status") == "ok", F.col(f"{f}_amount")).alias(f) for f in fields])
 
 
