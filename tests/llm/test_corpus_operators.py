@@ -109,7 +109,7 @@ def test_fuzzy_lines(spark):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, line int")
     found = {r.doc_id: r for r in fuzzy_lines.remove_repeated_lines(docs).collect()}
     assert found[1].text == f"{line}\nfirst" and found[2].text == "***\n\nsecond" and found[4].text == prose(2, 40)
-    assert found[None].text is None and found[5].text == "" and found[3].text in ("", f"{line}x")
+    assert found[None].text is None and found[5].text == "" and found[3].text == ""
     assert fuzzy_lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -213,7 +213,7 @@ def test_secrets(spark):
 
 
 def test_fuzzy_lines_under_a_crowded_key(spark):
-    # Made-up lines: the same twenty words in many orders share one SimHash, and each order stands there twice with two words swapped.
+    # Made-up lines: the same twenty words in many orders share all keys, and each order stands there twice with two words swapped.
     words = [f"word{chr(97 + i)}{chr(97 + i)}" for i in range(20)]
     orders = [random.Random(n).sample(words, 20) for n in range(40)]
     rows = [(2 * n + k, " ".join([order[k], order[1 - k], *order[2:]])) for n, order in enumerate(orders) for k in (0, 1)]
@@ -236,20 +236,18 @@ def test_fuzzy_lines_under_a_crowded_key(spark):
     assert kept == set(group.values()) and len(kept) == 40
 
 
-def _similar(spark, lines, hashes):
-    """Links that ``similar_lines`` finds when the lines have the given SimHashes."""
-    table = spark.createDataFrame([(x, h) for x, h in zip(lines, hashes)], "line string, simhash long")
-    occurrences = table.selectExpr("xxhash64(line) line_hash", "length(line) n_chars", "simhash")
+def _similar(spark, lines, keys):
+    """Links that ``similar_lines`` finds when each line has the given keys."""
+    table = spark.createDataFrame(list(zip(lines, keys)), "line string, keys array<long>")
+    members = table.selectExpr("xxhash64(line) line_hash", "length(line) n_chars", "explode(keys) key")
     numbers = {r.h: r.line for r in table.selectExpr("xxhash64(line) h", "line").collect()}
-    return numbers, fuzzy_lines.similar_lines(table.select("line"), occurrences, 0.9).collect()
+    return numbers, fuzzy_lines.similar_lines(table.select("line"), members, 0.9).collect()
 
 
 def test_similar_lines_far_from_the_first_under_their_key(spark):
-    # Made-up SimHashes: all share the upper bits, and the last two differ in one bit of each lower block, so they share no other key.
+    # Made-up lines under one crowded key, of which only the last two are similar.
     lines = [prose(n, 12) for n in range(60)] + [prose(99, 12), prose(99, 12) + "x"]
-    hashes = [random.Random(n).getrandbits(37) for n in range(61)]
-    hashes.append(hashes[-1] ^ (1 | 1 << 12 | 1 << 25))
-    numbers, found = _similar(spark, lines, hashes)
+    numbers, found = _similar(spark, lines, [[1, n + 2] for n in range(len(lines))])
     assert {frozenset((numbers[r.u], numbers[r.v])) for r in found} == {frozenset(lines[-2:])}
 
 
@@ -263,10 +261,10 @@ def test_long_lines_with_many_edits(spark):
 
 
 def test_line_similar_to_a_settled_one_only(spark):
-    # Made-up lines with one SimHash: one differs from the next in six of 100 characters, so the ends of the chain are not similar.
+    # Made-up lines with one key: one differs from the next in six of 100 characters, so the ends of the chain are not similar.
     chain = ["".join("b" if i < 6 * n else "a" for i in range(100)) for n in range(12)]
     lines = chain + [prose(n, 16) for n in range(60)]
-    numbers, found = _similar(spark, lines, [0] * len(lines))
+    numbers, found = _similar(spark, lines, [[0]] * len(lines))
     group = {x: x for x in chain}
     for r in found:
         a, b = group[numbers[r.u]], group[numbers[r.v]]
@@ -274,10 +272,12 @@ def test_line_similar_to_a_settled_one_only(spark):
     assert len(set(group.values())) == 1
 
 
-def test_simhash_is_the_majority_of_each_bit(spark):
-    rows = [(i, i, 0, " ".join(random.Random(i).choices(["some", "few", "made", "up", "words"], k=i % 7 + 1))) for i in range(40)]
-    lines = spark.createDataFrame(rows, "doc_id long, text_hash long, line_no int, line string")
-    hashes = {r.w: r.h for r in lines.selectExpr("explode(split(line, ' ')) w").distinct().selectExpr("w", "xxhash64(w) h").collect()}
-    for r in fuzzy_lines.simhashes(lines).collect():
-        words = rows[r.doc_id][3].split()
-        assert r.simhash == sum(1 << bit for bit in range(63) if 2 * sum(hashes[w] >> bit & 1 for w in words) > len(words))
+def test_keys_of_a_line_do_not_depend_on_order_or_repeated_rows(spark):
+    words = prose(3, 40).split()
+    texts = [" ".join(words), " ".join(words[::-1]), " ".join(words)]
+    lines = fuzzy_lines._lines(spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string"))
+    keys = {}
+    for r in fuzzy_lines.block_keys(lines).collect():
+        keys.setdefault(r.line_hash, []).append(r.key)
+    first, second = keys.values()
+    assert set(first) == set(second) and sorted(map(len, (first, second))) == [len(set(first)), 2 * len(set(first))]

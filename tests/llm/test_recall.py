@@ -79,3 +79,18 @@ def test_long_lines_are_linked_within_the_allowed_edits_only(spark):
     found = {r.u for r in fuzzy_lines._similar_texts(links, texts, 0.9).collect()}
     near = {u for u, _, a, b in pairs if edit_distance(a, b) <= 0.1 * max(len(a), len(b)) and min(len(a), len(b)) > fuzzy_lines.LONG}
     assert found <= near and len(found) >= 0.9 * len(near) and 10 < len(near) < 55
+
+
+@pytest.mark.parametrize("shortest", [10, 40, 80, 160, 320, 640])
+def test_lines_with_a_typo_are_removed(spark, shortest):
+    # Made-up lines of one length class, each followed by a copy with one changed, added or missing character.
+    chance = random.Random(shortest)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(1, 9))) for _ in range(3000)]
+    rows = []
+    for i in range(200):
+        line, length = "", chance.randrange(shortest, 2 * shortest)
+        while len(line) < length:
+            line = f"{line} {chance.choice(words)}".strip()
+        rows += [(2 * i, line), (2 * i + 1, edited(line, 1.01 / len(line), chance))]
+    found = fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 1").collect()
+    assert all(r.doc_id % 2 for r in found) and len(found) >= 180
