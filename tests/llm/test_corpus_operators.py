@@ -277,7 +277,7 @@ def test_keys_of_a_line_do_not_depend_on_order_or_repeated_rows(spark):
     texts = [" ".join(words), " ".join(words[::-1]), " ".join(words)]
     lines = fuzzy_lines._lines(spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string"))
     keys = {}
-    for r in fuzzy_lines.block_keys(lines).collect():
+    for r in fuzzy_lines.block_keys(lines, lines).collect():
         keys.setdefault(r.line_hash, []).append(r.key)
     first, second = keys.values()
     assert set(first) == set(second) and sorted(map(len, (first, second))) == [len(set(first)), 2 * len(set(first))]
