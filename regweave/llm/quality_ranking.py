@@ -8,14 +8,16 @@ quantile of the strengths seen in training becomes the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regweave.llm.measures import with_measures
-from regweave.session import work_path
+from regweave.session import stored, work_path
 
 # Shares, so that a text's length alone does not move its strength; square roots spread out small shares.
 FEATURES: dict[str, str] = {
@@ -30,6 +32,14 @@ FEATURES: dict[str, str] = {
 }
 # Documents whose score reaches this are predicted to be good.
 GOOD = 0.7
+# Documents of the rarer label that each document of the other one is compared with.
+PARTNERS = 8
+# Steps in which the threshold's rank among all strengths is exact.
+RANKS = 100_000
+
+
+def _strength(weights: list[float], features: Iterable[str] = FEATURES) -> Column:
+    return sum((F.expr(f) * w for f, w in zip(features, weights)), F.lit(0.0))
 
 
 class Ranking(NamedTuple):
@@ -40,44 +50,73 @@ class Ranking(NamedTuple):
 
     def score(self) -> Column:
         """From 0 to 1, and ``GOOD`` at the cut, for a row with the measured counts."""
-        strength = sum((F.expr(f) * w for f, w in zip(FEATURES.values(), self.weights)), F.lit(0.0))
+        strength = _strength(self.weights, FEATURES.values())
         return F.lit(1.0) / (1 + F.exp(-(strength - self.cut)) * ((1 - GOOD) / GOOD))
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, pairs: int = 100_000, penalty: float = 1e-3) -> np.ndarray:
-    """Weights with the least logistic loss on feature differences of random good-bad pairs, by Newton's method."""
-    rng = np.random.default_rng(0)
-    diff = rng.choice(features[good], pairs) - rng.choice(features[~good], pairs)
-    weights = np.zeros(features.shape[1])
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Features of ``rows`` as an array ``name``, numbered from 0 in an order that does not depend on how the rows are stored."""
+    ordered = rows.orderBy(F.xxhash64("doc_id"), *FEATURES).select(F.array(*FEATURES))
+    numbered = ordered.rdd.zipWithIndex().map(lambda r: (r[1], r[0][0]))
+    return rows.sparkSession.createDataFrame(numbered, f"number long, {name} array<double>")
+
+
+def preference_pairs(rows: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """Features ``(good, bad)`` of pairs in which every good and every bad document of ``rows`` takes part.
+
+    Each document of the more frequent label meets ``PARTNERS`` of the other one, in turn.
+    """
+    good, bad = (_numbered(rows.where(F.col("quality") == mark), name) for mark, name in ((1, "good"), (0, "bad")))
+    more, fewer = (good, bad) if n_good >= n_bad else (bad, good)
+    n_fewer = min(n_good, n_bad)
+    partner = F.explode(F.sequence(F.lit(0), F.lit(min(PARTNERS, n_fewer) - 1)))
+    return (more.withColumn("partner", partner).withColumn("number", (F.col("number") + F.col("partner")) % n_fewer)
+            .join(fewer, "number").select("good", "bad"))
+
+
+def fit_pairs(pairs: DataFrame, penalty: float = 1e-3) -> np.ndarray:
+    """Weights with the least logistic loss on the feature differences of all ``pairs``, by Newton's method.
+
+    Each step adds up slope and curvature over the partitions.
+    """
+    n, weights = len(FEATURES), np.zeros(len(FEATURES))
     for _ in range(30):
-        p = 1 / (1 + np.exp(np.clip(diff @ weights, -30, 30)))  # the chance that the bad one wins
-        slope = diff.T @ p / pairs - penalty * weights
-        curve = (diff * (p * (1 - p))[:, None]).T @ diff / pairs + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights += step
+        def sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 + n + n * n)
+            for batch in batches:
+                good, bad = (batch.column(c).flatten().to_numpy().reshape(-1, n) for c in ("good", "bad"))
+                diff = good - bad
+                p = 1 / (1 + np.exp(np.clip(diff @ weights, -30, 30)))  # the chance that the bad one wins
+                total += np.concatenate([[len(diff)], diff.T @ p, ((diff * (p * (1 - p))[:, None]).T @ diff).ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], ["sums"])
+
+        total = np.sum([r.sums for r in pairs.mapInArrow(sums, "sums array<double>").collect()], axis=0)  # one row a partition
+        slope = total[1:n + 1] / total[0] - penalty * weights
+        step = np.linalg.solve(total[n + 1:].reshape(n, n) / total[0] + penalty * np.eye(n), slope)
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
-def fit_ranking(measured: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Ranking:
-    """Learn from measured documents and ``labels`` (``doc_id``, ``quality`` 1 or 0).
+def fit_ranking(measured: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from all measured documents that ``labels`` (``doc_id``, ``quality`` 1 or 0) marks.
 
-    At most ``sample_rows`` labelled rows, chosen by a hash of the id, are
-    used; the model has a handful of weights.  Null ids and null labels are
-    left out.  When one of the two labels is missing there are no preferences,
+    Null ids and null labels are left out.  When one of the two labels is missing there are no preferences,
     and every document counts as good.
     """
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = (measured.join(marks, "doc_id")
-            .select("doc_id", "quality", *[F.expr(f).cast("double").alias(name) for name, f in FEATURES.items()])
-            .orderBy(F.xxhash64("doc_id"), *FEATURES).limit(sample_rows).toPandas())
-    good = rows["quality"].to_numpy() == 1
-    if good.all() or not good.any():
+    rows = stored(measured.join(marks, "doc_id").select(
+        "doc_id", (F.col("quality") == 1).cast("int").alias("quality"), *[F.expr(f).cast("double").alias(name) for name, f in FEATURES.items()]), "marked")
+    n, n_good = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("quality"), F.lit(0))).first()
+    if n_good in (0, n):
         return Ranking([0.0] * len(FEATURES), 0.0)
-    features = rows[list(FEATURES)].to_numpy(float)
-    weights = fit_pairs(features, good)
-    return Ranking(weights.tolist(), float(np.quantile(features @ weights, 1 - good.mean(), method="midpoint")))
+    weights = fit_pairs(stored(preference_pairs(rows, n_good, n - n_good), "preferences")).tolist()
+    strengths = rows.select(_strength(weights).alias("strength"))
+    # As many documents stay below the cut as are marked bad; it lies halfway between two strengths.
+    below = strengths.agg(F.percentile_approx("strength", (n - n_good - 0.5) / n, RANKS)).first()[0]
+    above = strengths.where(F.col("strength") > below).agg(F.min("strength")).first()[0]
+    return Ranking(weights, below if above is None else (below + above) / 2)
 
 
 def held_out() -> Column:

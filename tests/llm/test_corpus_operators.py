@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from regweave.llm import (contamination, fuzzy_lines, licenses, near_duplicates, packing, quality_ranking, quality_rules,
@@ -103,6 +104,16 @@ def test_ranking_tells_noise_from_prose(spark):
     assert one_sided.where("predicted = 0").count() == 0
 
 
+def test_ranking_learns_from_every_marked_document(spark):
+    # 30,000 made-up documents, three in four of them bad; each is told by its own value of the first feature.
+    n = len(quality_ranking.FEATURES)
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 4 == 0).cast("int").alias("quality"),
+                                      *[(F.col("id") if i == 0 else F.lit(0)).cast("double").alias(name) for i, name in enumerate(quality_ranking.FEATURES)])
+    pairs = quality_ranking.preference_pairs(rows, 7_500, 22_500).select(F.col("good")[0].alias("good"), F.col("bad")[0].alias("bad"), F.size("good").alias("n"))
+    assert pairs.where((F.col("good") % 4 != 0) | (F.col("bad") % 4 == 0) | (F.col("n") != n)).count() == 0
+    assert pairs.agg(F.countDistinct("good"), F.countDistinct("bad")).first() == (7_500, 22_500)
+
+
 def test_fuzzy_lines(spark):
     line = prose(1, 40)
     rows = [(1, f"{line}\nfirst"), (2, f"{line.upper()}!\n***\n\nsecond"), (3, f"{line}x"), (4, prose(2, 40)), (None, None), (5, "")]
