@@ -11,7 +11,7 @@ from regweave.session import stored
 from regweave.sources.tables import Tables
 
 # Users who clicked more products than this, such as crawlers, are not expanded into pairs of products.
-MANY_PRODUCTS = 300
+MANY_PRODUCTS = 3000
 
 
 def shared_audiences(clicks: DataFrame, n: int = 5, many: int = MANY_PRODUCTS) -> DataFrame:
@@ -19,7 +19,8 @@ def shared_audiences(clicks: DataFrame, n: int = 5, many: int = MANY_PRODUCTS) -
 
     ``score`` is the number of users in both audiences divided by those in at least one.
     Users with up to ``many`` products are expanded into pairs.  The other users,
-    who are few, become a set on each product.  Among products with equal
+    who are few, form a set on each product.  Only the digest of a set stands beside products, and
+    the users that two sets share are counted once for all products that have them.  Among products with equal
     sets, those with the smallest audiences score highest, so the first ``n + 1`` of
     them are enough for products that no other user links.  The result is exact.
     """
@@ -27,7 +28,8 @@ def shared_audiences(clicks: DataFrame, n: int = 5, many: int = MANY_PRODUCTS) -
     users = clicks.groupBy("user").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > many).select("user", F.lit(True).alias("_heavy"))
     clicks = stored(clicks.join(users, "user", "left"), "product-users")
     heavy = F.array_sort(F.collect_set(F.when(F.col("_heavy"), F.col("user"))))
-    products = stored(clicks.groupBy("product").agg(F.count(F.lit(1)).alias("size"), heavy.alias("heavy")), "products")
+    products = stored(clicks.groupBy("product").agg(F.count(F.lit(1)).alias("size"), heavy.alias("heavy"))
+                      .select("product", "size", F.when(F.size("heavy") > 0, F.sha2(F.to_json("heavy"), 256)).alias("heavy")), "products")
 
     light = clicks.where("_heavy is null")
     other = light.select("user", F.col("product").alias("related"))
@@ -35,17 +37,19 @@ def shared_audiences(clicks: DataFrame, n: int = 5, many: int = MANY_PRODUCTS) -
     pairs = stored(pairs, "product-pairs")
     both = pairs.unionByName(pairs.select(F.col("related").alias("product"), F.col("product").alias("related"), "users"))
 
-    # Products with equal sets of heavy users, and the smallest of them.
-    sets = stored(top_n_per_group(products.where(F.size("heavy") > 0), ["heavy"], ["size", "product"], n + 1), "smallest-products")
-    by_user = sets.select("heavy", F.explode("heavy").alias("user")).distinct()
-    meeting = by_user.join(by_user.withColumnRenamed("heavy", "other"), "user").select("heavy", "other").distinct()
+    # Products with equal sets of heavy users, and the smallest of them; the first one stands for the set.
+    sets = stored(top_n_per_group(products.where("heavy is not null"), ["heavy"], ["size", "product"], n + 1), "smallest-products")
+    by_user = clicks.where("_heavy").join(sets.where("rank = 1").select("product", "heavy"), "product").select("heavy", "user")
+    meeting = stored(by_user.join(by_user.select("user", F.col("heavy").alias("other")), "user")
+                     .groupBy("heavy", "other").agg(F.count(F.lit(1)).alias("common")), "shared-heavy-users")
     linked = (products.join(meeting, "heavy").join(sets.select(F.col("heavy").alias("other"), F.col("product").alias("related")), "other")
               .where("product != related").select("product", "related", F.lit(0).alias("users")))
 
-    sides = [products.select(F.col("product").alias(c), F.col("size").alias(f"size_{c}"), F.col("heavy").alias(f"heavy_{c}")) for c in ("product", "related")]
-    users = F.col("users") + F.size(F.array_intersect("heavy_product", "heavy_related"))
+    sides = [products.select(F.col("product").alias(c), F.col("size").alias(f"size_{c}"), F.col("heavy").alias(h))
+             for c, h in (("product", "heavy"), ("related", "other"))]
+    users = F.col("users") + F.coalesce("common", F.lit(0))
     scored = (both.unionByName(linked).groupBy("product", "related").agg(F.sum("users").alias("users"))
-              .join(sides[0], "product").join(sides[1], "related").withColumn("users", users)
+              .join(sides[0], "product").join(sides[1], "related").join(meeting, ["heavy", "other"], "left").withColumn("users", users)
               .withColumn("score", F.col("users") / (F.col("size_product") + F.col("size_related") - F.col("users"))))
     return top_n_per_group(scored, ["product"], [F.col("score").desc(), "related"], n).select("product", "rank", "related", "users", "score")
 

@@ -97,6 +97,14 @@ def test_shared_audiences_for_any_bound(spark, many):
     assert {tuple(r) for r in recommendations.shared_audiences(rows, many=many).collect()} == want
 
 
+def test_sets_of_heavy_users_do_not_travel_with_pairs(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(recommendations, "stored", lambda df, name: written.append(df) or df)
+    rows = spark.createDataFrame([(f"u{u}", f"p{p}") for u in range(4) for p in range(u, 6)], "user string, product string")
+    written.append(recommendations.shared_audiences(rows, many=2))
+    assert not [df.columns for df in written if any("array" in kind for _, kind in df.dtypes)]
+
+
 def test_release_is_replaced_as_a_whole(spark, odd, tmp_path):
     place = str(tmp_path / "release")
     rows = lambda df: sorted(map(tuple, df.collect()))
