@@ -134,6 +134,14 @@ def test_resume_starts_at_the_first_missing_stage(spark, scenario, tmp_path):
     assert same == [True, True, False, False, False]
 
 
+def test_stage_files_are_compressed(spark, scenario, tmp_path):
+    build = R.RegistryBuild(spark, scenario[0], str(tmp_path), dt.date(2026, 3, 3), load_ms=1)
+    build.run("main")
+    files = [name for name in os.listdir(build.path("main")) if name.startswith("part-")]
+    assert files and all(name.endswith(".gz") for name in files)
+    assert spark.read.text(build.path("main")).where("value like '%~|~{%'").count() == build.src.roots.count()
+
+
 def test_rerun_of_a_date_sees_changed_inputs(spark, scenario, tmp_path):
     folder = tmp_path / "tables"
     shutil.copytree(scenario[0], folder)
