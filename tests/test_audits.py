@@ -87,6 +87,20 @@ def test_changes_between_two_runs(spark):
     assert {r.status for r in A.document_changes(old, old).collect()} == {"unchanged"}
 
 
+def test_comparing_runs_moves_no_documents(spark):
+    run = spark.createDataFrame([(1, "a", "x" * 10_000)], "id long, name string, json string")
+    found = A.document_changes(run, run)
+    assert "json" not in found.columns and max(len(str(v)) for v in found.first()) < 200
+
+
+def test_each_date_keeps_its_own_documents(spark, tmp_path):
+    base, days = str(tmp_path), [dt.date(2026, 3, d) for d in (1, 2, 3)]
+    run = lambda *ids: spark.createDataFrame([(i, f"key{i}", "{}") for i in ids], "id long, name string, json string")
+    A.keep_documents({days[0]: run(1, 2), days[1]: run(2, 3), days[2]: run()}, base)
+    A.keep_documents({days[1]: run(4)}, base)
+    assert [{r.id for r in A.kept_documents(spark, base, day).collect()} for day in days] == [{1, 2}, {4}, set()]
+
+
 def test_runs_are_stored_and_changes_published(spark, odd, tmp_path):
     base, day = str(tmp_path / "runs"), dt.date(2026, 3, 3)
     first = A.registry_document_diff(spark, odd, base, str(tmp_path / "out"), day)
