@@ -34,8 +34,6 @@ FEATURES: dict[str, str] = {
 GOOD = 0.7
 # Documents of the rarer label that each document of the other one is compared with.
 PARTNERS = 8
-# Steps in which the threshold's rank among all strengths is exact.
-RANKS = 100_000
 
 
 def _strength(weights: list[float], features: Iterable[str] = FEATURES) -> Column:
@@ -114,7 +112,8 @@ def fit_ranking(measured: DataFrame, labels: DataFrame) -> Ranking:
     weights = fit_pairs(stored(preference_pairs(rows, n_good, n - n_good), "preferences")).tolist()
     strengths = rows.select(_strength(weights).alias("strength"))
     # As many documents stay below the cut as are marked bad; it lies halfway between two strengths.
-    below = strengths.agg(F.percentile_approx("strength", (n - n_good - 0.5) / n, RANKS)).first()[0]
+    last_bad = n - n_good - 1
+    below = strengths.orderBy("strength").rdd.zipWithIndex().filter(lambda r: r[1] == last_bad).collect()[0][0][0]
     above = strengths.where(F.col("strength") > below).agg(F.min("strength")).first()[0]
     return Ranking(weights, below if above is None else (below + above) / 2)
 
@@ -124,16 +123,18 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def scored_documents(docs: DataFrame, labels: DataFrame, hold_out: bool = True) -> DataFrame:
     """``(doc_id, text_hash, held_out, score, predicted)`` for every row of ``docs``; the texts are read once.
 
-    Labels of held-out documents are not learned from.  A null text is scored as an empty one.
+    Labels of held-out documents are not learned from, so that scores can be tested on them; without
+    ``hold_out`` all labels are.  A null text is scored as an empty one.
     """
     path = work_path(docs.sparkSession, "measures")
     with_measures(docs).write.parquet(path)
     measured = docs.sparkSession.read.parquet(path)
-    ranking = fit_ranking(measured.where(~held_out()), labels)
-    return (measured.select("doc_id", "text_hash", held_out().alias("held_out"), ranking.score().alias("score"))
+    apart = held_out() if hold_out else F.lit(False)
+    ranking = fit_ranking(measured.where(~apart), labels)
+    return (measured.select("doc_id", "text_hash", apart.alias("held_out"), ranking.score().alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
 
 

@@ -114,6 +114,17 @@ def test_ranking_learns_from_every_marked_document(spark):
     assert pairs.agg(F.countDistinct("good"), F.countDistinct("bad")).first() == (7_500, 22_500)
 
 
+def test_ranking_without_held_out_documents_learns_all_labels(spark):
+    # Made-up texts; the only ones marked bad have ids that are kept out otherwise.
+    apart = [i for i in range(300) if zlib.crc32(str(i).encode()) % 4 == 2]
+    rows = [(i, " ".join(f"{w}###" for w in prose(i, 80).split()) if i in apart else prose(i, 80)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i not in apart)) for i in range(300)], "doc_id long, quality int")
+    poor = quality_ranking.scored_documents(docs, labels, hold_out=False).where("predicted = 0")
+    assert {r.doc_id for r in poor.collect()} == set(apart)
+    assert quality_ranking.scored_documents(docs, labels).where("predicted = 0").count() == 0
+
+
 def test_fuzzy_lines(spark):
     line = prose(1, 40)
     rows = [(1, f"{line}\nfirst"), (2, f"{line.upper()}!\n***\n\nsecond"), (3, f"{line}x"), (4, prose(2, 40)), (None, None), (5, "")]
