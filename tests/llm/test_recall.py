@@ -94,3 +94,18 @@ def test_lines_with_a_typo_are_removed(spark, shortest):
         rows += [(2 * i, line), (2 * i + 1, edited(line, 1.01 / len(line), chance))]
     found = fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 1").collect()
     assert all(r.doc_id % 2 for r in found) and len(found) >= 180
+
+
+def test_line_dedup_runs_on_columns_only(spark, monkeypatch):
+    # Made-up lines; the plan of every stored step is looked at.
+    plans, stored = [], fuzzy_lines.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(fuzzy_lines, "stored", noted)
+    line = "some words of a line that was written for this test and has a copy below"
+    found = fuzzy_lines.remove_repeated_lines(spark.createDataFrame([(1, line), (2, f"{line}s")], "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: 1}
+    assert plans and not any("InArrow" in plan or "InPandas" in plan or "PythonUDF" in plan for plan in plans)
